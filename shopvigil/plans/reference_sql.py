@@ -53,6 +53,6 @@ def available() -> list[str]:
     names = []
     for sub in SUBPACKAGES:
         for entry in resources.files(f"shopvigil.plans.{sub}").iterdir():
-            if entry.name.endswith(".sql") and not entry.name.startswith("parsed_"):
+            if entry.name.endswith(".sql") and not entry.name.startswith(("parsed_", "_")):
                 names.append(entry.name[:-4])
     return sorted(names)
