@@ -5,11 +5,16 @@ the epoch, so an event at ``ts`` lies in the ``size / slide`` windows whose end
 is in ``(ts, ts + size]``.
 
 Sliding windows multiply every event by ``size / slide`` (12 for one hour by
-five minutes).  Rather than expanding raw events, the count is taken in two
-steps: events are first counted per *pane* (one slide long) and key, which
-the map side pre-aggregates before any shuffle, and only the pane counts are
-expanded into windows and summed.  A hot key or a burst of events then costs
-one counter per pane instead of twelve rows per event.
+five minutes).  By default each event is expanded into its windows inside the
+map-side stage (Spark's ``Expand``) and counted by a partial hash aggregate
+before the shuffle, so a hot key costs one counter per window and task, not a
+row per event, and only one shuffle is needed.
+
+With ``preaggregate=True`` events are first counted per *pane* (one slide
+long) and key, and only the pane counts are expanded and summed.  That saves
+hash updates when keys repeat many times within a pane, at the price of a
+second shuffle; on long-tailed keys (most panes hold an item once) the single
+shuffle is faster.
 """
 
 from __future__ import annotations
@@ -37,7 +42,7 @@ def pane_start(ts: Column, slide_us: int) -> Column:
 
 def window_counts(events: DataFrame, keys: Sequence[str], ts: str = "ts",
                   size: str | int = "1 hour", slide: str | int = "5 minutes",
-                  count_name: str = "count", preaggregate: bool = True) -> DataFrame:
+                  count_name: str = "count", preaggregate: bool = False) -> DataFrame:
     """Rows per window and key with at least one event.
 
     Returns ``window_start, window_end, *keys, <count_name>``.  Rows with a

@@ -33,11 +33,84 @@ LOGIN_COLUMNS = ["recv_seq", "recv_ts", "user_id", "ip", "event_type", "ts"]
 ORDER_COLUMNS = ["recv_seq", "recv_ts", "order_id", "event_type", "ts"]
 
 
-def _all_present(long_enough: Column, parsed: Iterable[str]) -> Column:
-    ok = long_enough
-    for name in parsed:
-        ok = ok & F.col(name).isNotNull()
-    return F.coalesce(ok, F.lit(False))
+def _parsed(raw: DataFrame, text: str, separator: str, fields: dict[int, str],
+            build: dict[str, Column], min_fields: int, passthrough: list[str]) -> DataFrame:
+    """Layered parse: split once, trim each needed field once, then type.
+
+    Returns ``passthrough`` columns plus ``_r``, a struct of the typed
+    columns in ``build`` and ``well_formed``.  Keeping the typed values in
+    one struct lets callers filter on ``well_formed`` without Catalyst
+    inlining the whole parse into the filter (which would run it twice).
+    """
+    split = raw.select(*passthrough, split_fields(F.col(text), separator).alias("_f"))
+    trimmed = split.select(*passthrough, (F.size("_f") >= min_fields).alias("_long_enough"),
+                           *[field(F.col("_f"), i).alias(name) for i, name in fields.items()])
+    ok = F.col("_long_enough")
+    for column in build.values():
+        ok = ok & column.isNotNull()
+    record = F.struct(*[c.alias(n) for n, c in build.items()],
+                      F.coalesce(ok, F.lit(False)).alias("well_formed"))
+    return trimmed.select(*passthrough, record.alias("_r"))
+
+
+def _rows(parsed: DataFrame, passthrough: list[str], well_formed: bool | None) -> DataFrame:
+    """Flatten ``_r``; keep only well-formed (or only malformed) rows if asked.
+
+    The filter runs inside a one-row generator over the parsed struct, so it
+    cannot be pushed below the parse; the pass-through columns keep their
+    identity, so a partitioning on them carries through.
+    """
+    if well_formed is None:
+        return parsed.select(*passthrough, "_r.*")
+    want = F.lit(well_formed)
+    kept = parsed.select(*passthrough, F.explode(
+        F.filter(F.array(F.col("_r")), lambda r: r["well_formed"] == want)).alias("_x"))
+    return kept.select(*passthrough, "_x.*")
+
+
+def _behavior(raw: DataFrame, well_formed: bool | None) -> DataFrame:
+    passthrough = list(raw.columns)
+    parsed = _parsed(raw, "value", ",", {0: "_t0", 1: "_t1", 2: "_t2", 3: "_t3", 4: "_t4"}, {
+        "user_id": strict_bigint(F.col("_t0")),
+        "item_id": strict_bigint(F.col("_t1")),
+        "category_id": strict_int(F.col("_t2")),
+        "behavior": F.col("_t3"),
+        "ts": epoch_seconds_to_ts(strict_bigint(F.col("_t4"))),
+    }, 5, passthrough)
+    return _rows(parsed, passthrough, well_formed)
+
+
+def _access(raw: DataFrame, well_formed: bool | None) -> DataFrame:
+    passthrough = list(raw.columns)
+    parsed = _parsed(raw, "line", " ", {0: "_t0", 1: "_t1", 3: "_t3", 5: "_t5", 6: "_t6"}, {
+        "ip": F.col("_t0"),
+        "user_id": F.col("_t1"),
+        "ts": strict_log_time(F.col("_t3")),
+        "method": F.col("_t5"),
+        "url": F.col("_t6"),
+    }, 7, passthrough)
+    return _rows(parsed, passthrough, well_formed)
+
+
+def _login(raw: DataFrame, well_formed: bool | None) -> DataFrame:
+    passthrough = list(raw.columns)
+    parsed = _parsed(raw, "line", ",", {0: "_t0", 1: "_t1", 2: "_t2", 3: "_t3"}, {
+        "user_id": strict_bigint(F.col("_t0")),
+        "ip": F.col("_t1"),
+        "event_type": F.col("_t2"),
+        "ts": epoch_seconds_to_ts(strict_bigint(F.col("_t3"))),
+    }, 4, passthrough)
+    return _rows(parsed, passthrough, well_formed)
+
+
+def _order(raw: DataFrame, well_formed: bool | None) -> DataFrame:
+    passthrough = list(raw.columns)
+    parsed = _parsed(raw, "line", ",", {0: "_t0", 1: "_t1", 2: "_t2"}, {
+        "order_id": strict_bigint(F.col("_t0")),
+        "event_type": F.col("_t1"),
+        "ts": epoch_seconds_to_ts(strict_bigint(F.col("_t2"))),
+    }, 3, passthrough)
+    return _rows(parsed, passthrough, well_formed)
 
 
 def parse_behavior(raw: DataFrame) -> DataFrame:
@@ -45,22 +118,10 @@ def parse_behavior(raw: DataFrame) -> DataFrame:
 
     At least five fields; extra fields are ignored.  Ids are signed 64-bit,
     the category signed 32-bit, and the behaviour is kept as written after
-    trimming (case and quotes included).
+    trimming (case and quotes included).  Every input row is kept, with the
+    typed columns and a ``well_formed`` flag.
     """
-    split = raw.withColumn("_f", split_fields(F.col("value"), ","))
-    f = F.col("_f")
-    parsed = split.select(
-        *raw.columns,
-        strict_bigint(field(f, 0)).alias("user_id"),
-        strict_bigint(field(f, 1)).alias("item_id"),
-        strict_int(field(f, 2)).alias("category_id"),
-        field(f, 3).alias("behavior"),
-        epoch_seconds_to_ts(strict_bigint(field(f, 4))).alias("ts"),
-        (F.size(f) >= 5).alias("_long_enough"),
-    )
-    ok = _all_present(F.col("_long_enough"),
-                      ["user_id", "item_id", "category_id", "behavior", "ts"])
-    return parsed.withColumn("well_formed", ok).drop("_long_enough")
+    return _behavior(raw, None)
 
 
 def parse_access(raw: DataFrame) -> DataFrame:
@@ -70,50 +131,17 @@ def parse_access(raw: DataFrame) -> DataFrame:
     makes the line malformed.  Fields 2 and 4 are ignored; ``user_id`` is
     text (``-`` kept); method and url are verbatim after trimming.
     """
-    split = raw.withColumn("_f", split_fields(F.col("line"), " "))
-    f = F.col("_f")
-    parsed = split.select(
-        *raw.columns,
-        field(f, 0).alias("ip"),
-        field(f, 1).alias("user_id"),
-        strict_log_time(field(f, 3)).alias("ts"),
-        field(f, 5).alias("method"),
-        field(f, 6).alias("url"),
-        (F.size(f) >= 7).alias("_long_enough"),
-    )
-    ok = _all_present(F.col("_long_enough"), ["ts"])
-    return parsed.withColumn("well_formed", ok).drop("_long_enough")
+    return _access(raw, None)
 
 
 def parse_login(raw: DataFrame) -> DataFrame:
     """``user_id,ip,event_type,epoch_seconds`` per received line."""
-    split = raw.withColumn("_f", split_fields(F.col("line"), ","))
-    f = F.col("_f")
-    parsed = split.select(
-        *raw.columns,
-        strict_bigint(field(f, 0)).alias("user_id"),
-        field(f, 1).alias("ip"),
-        field(f, 2).alias("event_type"),
-        epoch_seconds_to_ts(strict_bigint(field(f, 3))).alias("ts"),
-        (F.size(f) >= 4).alias("_long_enough"),
-    )
-    ok = _all_present(F.col("_long_enough"), ["user_id", "ip", "event_type", "ts"])
-    return parsed.withColumn("well_formed", ok).drop("_long_enough")
+    return _login(raw, None)
 
 
 def parse_order(raw: DataFrame) -> DataFrame:
     """``order_id,event_type,epoch_seconds`` per received line."""
-    split = raw.withColumn("_f", split_fields(F.col("line"), ","))
-    f = F.col("_f")
-    parsed = split.select(
-        *raw.columns,
-        strict_bigint(field(f, 0)).alias("order_id"),
-        field(f, 1).alias("event_type"),
-        epoch_seconds_to_ts(strict_bigint(field(f, 2))).alias("ts"),
-        (F.size(f) >= 3).alias("_long_enough"),
-    )
-    ok = _all_present(F.col("_long_enough"), ["order_id", "event_type", "ts"])
-    return parsed.withColumn("well_formed", ok).drop("_long_enough")
+    return _order(raw, None)
 
 
 # --- typed tables -----------------------------------------------------------
@@ -127,7 +155,7 @@ def behavior_events(raw: DataFrame, columns: Iterable[str] = BEHAVIOR_COLUMNS,
     ``(partition, offset, item_id, ts)``.  Copies of a record are identical,
     so filtering before the dedup is exact.
     """
-    parsed = parse_behavior(raw).where(F.col("well_formed"))
+    parsed = _behavior(raw, True)
     if where is not None:
         parsed = parsed.where(where)
     keep = list(dict.fromkeys([*RECORD_KEY, *columns]))
@@ -142,17 +170,17 @@ def behavior_table(raw: DataFrame) -> DataFrame:
 
 def access_table(raw: DataFrame) -> DataFrame:
     """The typed request table, one row per well-formed log line."""
-    return parse_access(raw).where(F.col("well_formed")).select(*ACCESS_COLUMNS)
+    return _access(raw, True).select(*ACCESS_COLUMNS)
 
 
 def login_table(raw: DataFrame) -> DataFrame:
     """Typed sign-in events; a line received twice gives two rows."""
-    return parse_login(raw).where(F.col("well_formed")).select(*LOGIN_COLUMNS)
+    return _login(raw, True).select(*LOGIN_COLUMNS)
 
 
 def order_table(raw: DataFrame) -> DataFrame:
     """Typed order events; a line received twice gives two rows."""
-    return parse_order(raw).where(F.col("well_formed")).select(*ORDER_COLUMNS)
+    return _order(raw, True).select(*ORDER_COLUMNS)
 
 
 # --- quarantine -------------------------------------------------------------
@@ -162,7 +190,7 @@ QUARANTINE_COLUMNS = ["table_name", "locator", "raw"]
 
 def behavior_quarantine(raw: DataFrame) -> DataFrame:
     """Malformed behaviour records, once per partition and offset."""
-    bad = (parse_behavior(raw).where(~F.col("well_formed"))
+    bad = (_behavior(raw, False)
            .select(*RECORD_KEY, "value").dropDuplicates(RECORD_KEY))
     return bad.select(
         F.lit("behavior_topic").alias("table_name"),
@@ -172,7 +200,7 @@ def behavior_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def access_quarantine(raw: DataFrame) -> DataFrame:
-    bad = parse_access(raw).where(~F.col("well_formed"))
+    bad = _access(raw, False)
     return bad.select(
         F.lit("access_lines").alias("table_name"),
         F.concat_ws(":", F.col("log_file"), F.col("line_no").cast("string")).alias("locator"),
@@ -180,14 +208,14 @@ def access_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def login_quarantine(raw: DataFrame) -> DataFrame:
-    bad = parse_login(raw).where(~F.col("well_formed"))
+    bad = _login(raw, False)
     return bad.select(F.lit("login_lines").alias("table_name"),
                       F.col("recv_seq").cast("string").alias("locator"),
                       F.col("line").alias("raw"))
 
 
 def order_quarantine(raw: DataFrame) -> DataFrame:
-    bad = parse_order(raw).where(~F.col("well_formed"))
+    bad = _order(raw, False)
     return bad.select(F.lit("order_lines").alias("table_name"),
                       F.col("recv_seq").cast("string").alias("locator"),
                       F.col("line").alias("raw"))

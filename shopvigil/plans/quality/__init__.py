@@ -71,7 +71,7 @@ def _late(scanned: DataFrame, delay_us: int, strict: bool) -> DataFrame:
             .withColumn("lateness_seconds", lateness.cast("bigint")))
 
 
-def late_behavior_rows(raw: DataFrame, arrival_block_seconds: int = 1) -> DataFrame:
+def late_behavior_rows(raw: DataFrame, arrival_block_seconds: int = 60) -> DataFrame:
     """Records arriving behind the delay-0 watermark of the topic's arrival order."""
     records = ingest.behavior_events(raw, ["kafka_partition", "kafka_offset", "kafka_ts", "ts"])
     scanned = prior_max(records, "ts", [F.col("kafka_ts"), F.col("kafka_partition"),

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, leaderboard
-from shopvigil.operators.durations import to_micros
 from shopvigil.operators.ranking import windowed_top_n
-from shopvigil.operators.windows import pane_start, window_counts, window_expand
+from shopvigil.operators.windows import window_counts, window_expand
 from shopvigil.plans.ingest import access_table
 
 
@@ -44,30 +43,27 @@ def hot_urls_report(raw: DataFrame, n: int = 5, size: str = "1 minute",
     return leaderboard(ranked, "url", "hit_count", URLS_RULE, URLS_TIME_LABEL, URLS_LINE)
 
 
-def _pane_tuples(raw: DataFrame, columns: list[str], slide: str) -> DataFrame:
-    """Hits reduced to one row per pane and distinct ``columns`` with a count.
+def _hits_per_window(raw: DataFrame, size: str, slide: str) -> DataFrame:
+    """Each hit once per window it lies in (``window_end, url, ip``).
 
-    Distinct counts cannot be summed over panes, but distinct values can be
-    carried per pane: a client hammering one URL becomes one row per pane.
+    Distinct counts are then taken by Spark's distinct-aggregate rewrite,
+    which partially aggregates ``(window, value)`` pairs before the shuffle.
     """
-    slide_us = to_micros(slide)
-    return (access_table(raw).groupBy(pane_start(F.col("ts"), slide_us).alias("ts"), *columns)
-            .agg(F.count(F.lit(1)).alias("_n")))
+    hits = access_table(raw).select("url", "ip", "ts")
+    return window_expand(hits, size=size, slide=slide)
 
 
 def busy_ips(raw: DataFrame, threshold: int = 30, size: str = "1 minute",
              slide: str = "5 seconds") -> DataFrame:
     """Addresses with at least ``threshold`` hits in a window, with distinct URLs."""
-    panes = window_expand(_pane_tuples(raw, ["ip", "url"], slide), size=size, slide=slide)
-    per_ip = panes.groupBy("window_end", "ip").agg(
-        F.sum("_n").alias("hit_count"), F.count_distinct("url").alias("distinct_urls"))
+    per_ip = _hits_per_window(raw, size, slide).groupBy("window_end", "ip").agg(
+        F.count(F.lit(1)).alias("hit_count"), F.count_distinct("url").alias("distinct_urls"))
     return per_ip.where(F.col("hit_count") >= threshold)
 
 
 def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
     """Hits, distinct URLs and distinct addresses per window, all exact."""
-    panes = window_expand(_pane_tuples(raw, ["url", "ip"], slide), size=size, slide=slide)
-    return panes.groupBy("window_end").agg(
-        F.sum("_n").alias("hits"),
+    return _hits_per_window(raw, size, slide).groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("hits"),
         F.count_distinct("url").alias("distinct_urls"),
         F.count_distinct("ip").alias("distinct_ips"))

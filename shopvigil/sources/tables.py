@@ -39,6 +39,32 @@ SCHEMAS = {
 }
 
 
+# Unique keys of each raw table (copies of a behaviour record share theirs);
+# an under-split scan is rebalanced by hashing them.
+RECORD_KEYS = {
+    "behavior_topic": ["kafka_partition", "kafka_offset"],
+    "access_lines": ["log_file", "line_no"],
+    "login_lines": ["recv_seq"],
+    "order_lines": ["recv_seq"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a table written as a few
+    large row groups is read by a few tasks and everything up to the first
+    shuffle would run on them.  Such a scan is hash-partitioned on the
+    table's unique keys instead: even, deterministic on retry, and for the
+    behaviour topic it is the shuffle the record dedup needs anyway.  On a
+    large table the scan has far more splits than cores and nothing changes.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -46,7 +72,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` below ``base_dir`` with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df, RECORD_KEYS[name])
 
 
 def read_behavior_topic(spark: SparkSession, base_dir: str) -> DataFrame:
