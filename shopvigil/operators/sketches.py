@@ -1,0 +1,96 @@
+"""Approximate top-N per sliding window with a mergeable frequent-items summary.
+
+For key sets too large to count exactly per window, each task summarises the
+keys it sees per window with at most ``m`` counters, and the summaries are
+merged after one shuffle on the window:
+
+* a task counts its own ``(window, key)`` pairs, keeps the ``m`` largest per
+  window, and records ``offset`` = the largest count it dropped (0 if none);
+* merged, a key's estimate is the sum over tasks of its local count where
+  kept and the task's offset where not.
+
+The estimate never undercounts, and overcounts by at most the sum of the
+offsets, which is below ``N / (m + 1)`` for a window with ``N`` events.  With
+``m = ceil(1 / error)`` every estimate lies in ``[c, c + error * N]``; any
+key whose count beats the ``n``-th largest count by more than ``error * N``
+is kept by some task and ranks in the top ``n``.  Memory per task is bounded
+by ``m`` per window, and only ``m`` rows per window and task are shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopvigil.operators.durations import to_micros
+
+_SUMMARY_SCHEMA = "window_end_us long, key string, local long, offset long"
+
+
+def _summarise(size_us: int, slide_us: int, capacity: int):
+    per_event = size_us // slide_us
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            t = batch["t"].to_numpy(dtype=np.int64)
+            first_end = t - np.mod(t, slide_us) + slide_us
+            ends = (np.repeat(first_end, per_event)
+                    + np.tile(np.arange(per_event, dtype=np.int64) * slide_us, len(t)))
+            keys = np.repeat(batch["key"].to_numpy(dtype=object), per_event)
+            part = pd.Series(1, index=pd.MultiIndex.from_arrays([ends, keys])).groupby(level=[0, 1]).sum()
+            counts = part if counts is None else counts.add(part, fill_value=0)
+        if counts is None:
+            return
+        frame = counts.rename("local").reset_index()
+        frame.columns = ["window_end_us", "key", "local"]
+        frame = frame.sort_values(["window_end_us", "local"], ascending=[True, False])
+        frame["_pos"] = frame.groupby("window_end_us").cumcount()
+        kept = frame[frame["_pos"] < capacity]
+        dropped = frame[frame["_pos"] >= capacity].groupby("window_end_us")["local"].max()
+        offsets = dropped.reindex(kept["window_end_us"].unique(), fill_value=0)
+        out = kept[["window_end_us", "key", "local"]].assign(offset=0)
+        offset_rows = pd.DataFrame({"window_end_us": offsets.index.to_numpy(dtype=np.int64),
+                                    "key": None, "local": 0,
+                                    "offset": offsets.to_numpy(dtype=np.int64)})
+        # Kept keys carry the offset too, so the merge can subtract it.
+        out["offset"] = out["window_end_us"].map(offsets).fillna(0).astype(np.int64)
+        yield pd.concat([out, offset_rows], ignore_index=True).astype(
+            {"window_end_us": np.int64, "local": np.int64, "offset": np.int64})
+
+    return run
+
+
+def approx_window_top_n(events: DataFrame, key: str, ts: str = "ts", size: str = "1 minute",
+                        slide: str = "5 seconds", n: int = 5, error: float = 0.001,
+                        count_name: str = "est_count") -> DataFrame:
+    """Approximate top ``n`` keys per sliding window; see the module notes.
+
+    Returns ``window_end, rank, <key>, <count_name>``.
+    """
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    capacity = max(n, math.ceil(1 / error))
+    hits = events.where(F.col(ts).isNotNull() & F.col(key).isNotNull()).select(
+        F.unix_micros(F.col(ts)).alias("t"), F.col(key).cast("string").alias("key"))
+    summaries = hits.mapInPandas(_summarise(size_us, slide_us, capacity), _SUMMARY_SCHEMA)
+    offsets = summaries.where(F.col("key").isNull()).groupBy("window_end_us").agg(
+        F.sum("offset").alias("_total_offset"))
+    candidates = summaries.where(F.col("key").isNotNull()).groupBy("window_end_us", "key").agg(
+        F.sum(F.col("local") - F.col("offset")).alias("_part"))
+    est = candidates.join(offsets, "window_end_us", "left").select(
+        "window_end_us", "key",
+        (F.col("_part") + F.coalesce(F.col("_total_offset"), F.lit(0))).alias(count_name))
+    w = Window.partitionBy("window_end_us").orderBy(F.col(count_name).desc(), F.col("key").asc())
+    ranked = est.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select(F.timestamp_micros("window_end_us").alias("window_end"),
+                         F.col("rank").cast("int").alias("rank"),
+                         F.col("key").alias(key), F.col(count_name).cast("bigint").alias(count_name))

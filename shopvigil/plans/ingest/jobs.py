@@ -33,3 +33,14 @@ def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed order events, one per well-formed received line."""
     ensure_utc(spark)
     return ingest.order_table(read_order_lines(spark, base_dir))
+
+
+def behavior_lines_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyless messages that publishing the stored behaviour lines writes.
+
+    ``shopvigil.sources.topic.publish`` sends them to a topic; this returns
+    the rows themselves.
+    """
+    from shopvigil.sources.topic import behavior_messages
+    ensure_utc(spark)
+    return behavior_messages(read_behavior_topic(spark, base_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, leaderboard
 from shopvigil.operators.ranking import windowed_top_n
+from shopvigil.operators.sketches import approx_window_top_n
 from shopvigil.operators.windows import window_counts, window_expand
 from shopvigil.plans.ingest import access_table
 
@@ -67,3 +68,14 @@ def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("url").alias("distinct_urls"),
         F.count_distinct("ip").alias("distinct_ips"))
+
+
+def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
+                    slide: str = "5 seconds", error: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` URLs per window for key sets too large to count.
+
+    Each estimate is at least the exact count and exceeds it by at most
+    ``error`` times the window's hits (mergeable frequent-items summary).
+    """
+    hits = access_table(raw).select("url", "ts")
+    return approx_window_top_n(hits, "url", size=size, slide=slide, n=n, error=error)

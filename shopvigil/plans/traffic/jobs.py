@@ -42,3 +42,8 @@ def busy_ips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.site_traffic(_lines(spark, base_dir))
+
+
+def approx_hot_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate top 5 URLs per sliding minute with bounded count error."""
+    return traffic.approx_hot_urls(_lines(spark, base_dir))

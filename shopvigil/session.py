@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, sinks of continuous jobs and lineage cuts live
-    below it.  It must be a shared file system path visible to every
-    executor; a job refuses to start without one rather than fall back to a
-    machine-local folder.
+    below it.  On a cluster it must be a shared file system path visible to
+    every executor, and a job refuses to start without one rather than fall
+    back to a machine-local folder.  A local-mode session runs every task in
+    this one process, so there a fresh local folder is taken and recorded
+    in the session when the setting is absent.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="shopvigil-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
