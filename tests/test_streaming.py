@@ -105,3 +105,29 @@ def test_ingest_survives_restart_and_replay(spark, tmp_path, table, order, sql):
     start_ingest(stream_raw(spark, str(source), table, 1), table, *args).awaitTermination()
     got = read_batches(spark, f"{root}/table", typed_schema(spark, table), PARSERS[table][2])
     assert_same_rows(got, duck(TABLE_SET).execute(reference_sql(sql)).df())
+
+
+RANKINGS = [
+    ("hot_items_stream", "behavior_topic", ["kafka_ts", "kafka_partition", "kafka_offset"],
+     "hot_items_ranking"),
+    ("hot_urls_stream", "access_lines", ["log_file", "line_no"], "hot_urls_ranking"),
+]
+
+
+@pytest.mark.parametrize("name,table,order,factory", RANKINGS)
+def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order, factory):
+    from shopvigil.streaming import rankings
+    source = tmp_path / "in"
+    source.mkdir()
+    paths = _cut(table, order, source, 4)
+    root = str(tmp_path / "job")
+    ranking = getattr(rankings, factory)()
+    _release(paths[:2])
+    ranking.start(stream_raw(spark, str(source), table, 1), root,
+                  {"availableNow": True}).awaitTermination()
+    _undo_last_commit(ranking.paths(root)["checkpoint"])
+    _release(paths[2:])
+    ranking.start(stream_raw(spark, str(source), table, 1), root,
+                  {"availableNow": True}).awaitTermination()
+    ranking.finish(spark, root)
+    assert_same_rows(ranking.results(spark, root), duck(TABLE_SET).execute(reference_sql(name)).df())
