@@ -131,3 +131,39 @@ def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order
                   {"availableNow": True}).awaitTermination()
     ranking.finish(spark, root)
     assert_same_rows(ranking.results(spark, root), duck(TABLE_SET).execute(reference_sql(name)).df())
+
+
+def test_item_counts_upsert_survives_restart_and_replay(spark, tmp_path):
+    from shopvigil.streaming.upserts import read_item_counts, start_item_counts
+    source = tmp_path / "in"
+    source.mkdir()
+    paths = _cut("behavior_topic", ["kafka_ts", "kafka_partition", "kafka_offset"], source, 4)
+    root = str(tmp_path / "job")
+    _release(paths[:2])
+    start_item_counts(stream_raw(spark, str(source), "behavior_topic", 1), root,
+                      trigger={"availableNow": True}).awaitTermination()
+    _undo_last_commit(f"{root}/checkpoint")
+    _release(paths[2:])
+    start_item_counts(stream_raw(spark, str(source), "behavior_topic", 1), root,
+                      trigger={"availableNow": True}).awaitTermination()
+    assert_same_rows(read_item_counts(spark, root),
+                     duck(TABLE_SET).execute(reference_sql("item_counts_upsert")).df())
+
+
+def test_order_status_upsert_pending_then_final(spark, tmp_path):
+    from shopvigil.streaming.upserts import read_order_status, start_order_status
+    source = tmp_path / "in"
+    source.mkdir()
+    paths = _cut("order_lines", ["recv_seq"], source, 4)
+    root = str(tmp_path / "job")
+    _release(paths[:2])
+    start_order_status(stream_raw(spark, str(source), "order_lines", 1), root,
+                       trigger={"availableNow": True}).awaitTermination()
+    midway = {r["status"] for r in read_order_status(spark, root).collect()}
+    assert "pending" in midway
+    _undo_last_commit(f"{root}/checkpoint")
+    _release(paths[2:])
+    start_order_status(stream_raw(spark, str(source), "order_lines", 1), root,
+                       trigger={"availableNow": True}).awaitTermination()
+    assert_same_rows(read_order_status(spark, root, input_ended=True),
+                     duck(TABLE_SET).execute(reference_sql("order_status_upsert")).df())
