@@ -226,3 +226,14 @@ def write_ingest(typed: DataFrame, quarantine: DataFrame, table_path: str,
     """Write the typed table and its quarantine as Parquet."""
     typed.write.mode(mode).parquet(table_path)
     quarantine.write.mode(mode).parquet(quarantine_path)
+
+
+def malformed_units(raw: DataFrame, table: str) -> DataFrame:
+    """Raw rows (all raw columns) that the ingest of ``table`` rejects.
+
+    Behaviour records are taken once per partition and offset.
+    """
+    if table == "behavior_topic":
+        return _behavior(raw, False).select(*raw.columns).dropDuplicates(RECORD_KEY)
+    parse = {"access_lines": _access, "login_lines": _login, "order_lines": _order}[table]
+    return parse(raw, False).select(*raw.columns)

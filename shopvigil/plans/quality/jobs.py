@@ -47,3 +47,15 @@ def late_login_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     return quality.late_order_lines(read_raw(spark, base_dir, "order_lines"))
+
+
+def backfill_all_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay everything stored through ingest and the five monitors.
+
+    The result tables are written below ``spark.checkpoint.dir``; the returned
+    rows count what each table holds per day.
+    """
+    from shopvigil.plans.backfill import backfill
+    from shopvigil.session import scratch_path
+    ensure_utc(spark)
+    return backfill(spark, base_dir, scratch_path(spark, "backfill"))
