@@ -107,3 +107,16 @@ def user_behavior_features(raw: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.count_distinct(F.to_date("ts")).alias("active_days"),
     )
+
+
+def category_funnel_daily(raw: DataFrame) -> DataFrame:
+    """Per UTC day and category: views, carts, favourites, purchases, users and
+    the purchase-per-view share (null without views)."""
+    records = behavior_events(raw, ["user_id", "category_id", "behavior", "ts"])
+    b = F.col("behavior")
+    daily = records.groupBy(F.to_date("ts").alias("day"), "category_id").agg(
+        F.count_if(b == "pv").alias("views"), F.count_if(b == "cart").alias("carts"),
+        F.count_if(b == "fav").alias("favs"), F.count_if(b == "buy").alias("buys"),
+        F.count_distinct("user_id").alias("users"))
+    share = F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+    return daily.withColumn("buy_per_view", share)

@@ -63,3 +63,8 @@ def behavior_mix_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_behavior_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return items.user_behavior_features(_topic(spark, base_dir))
+
+
+def category_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views to purchases per category and day."""
+    return items.category_funnel_daily(_topic(spark, base_dir))

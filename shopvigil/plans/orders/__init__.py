@@ -168,3 +168,16 @@ def order_pay_delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFram
         F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return per_day.select("day", "matched", F.col("_q")[0].alias("p50"),
                           F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def order_funnel_daily(raw: DataFrame, deadline: str = DEADLINE) -> DataFrame:
+    """Per UTC day of creation: creates paid in time, paid late, never paid."""
+    deadline_us = to_micros(deadline)
+    matched = creates_with_next_pay(order_table(raw))
+    gap = F.unix_micros("next_pay_ts") - F.unix_micros("create_ts")
+    has_pay = F.col("next_pay_ts").isNotNull()
+    return matched.groupBy(F.to_date("create_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("creates"),
+        F.count_if(has_pay & (gap < F.lit(deadline_us))).alias("paid_in_time"),
+        F.count_if(has_pay & (gap >= F.lit(deadline_us))).alias("paid_late"),
+        F.count_if(~has_pay).alias("never_paid"))

@@ -54,3 +54,8 @@ def order_conversion_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_pay_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.order_pay_delay_quantiles(_lines(spark, base_dir))
+
+
+def order_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each day's order creations ended: paid in time, paid late, never paid."""
+    return orders.order_funnel_daily(_lines(spark, base_dir))

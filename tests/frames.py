@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -11,8 +13,9 @@ def normalise(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     for c in columns:
         if str(out[c].dtype).startswith("datetime64"):
             out[c] = pd.to_datetime(out[c]).dt.tz_localize(None).astype("datetime64[us]")
-        elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
+        elif out[c].dtype == object and out[c].map(
+                lambda v: v is None or isinstance(v, dt.date)).all() and out[c].notna().any():
+            out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
     return out.sort_values(columns, na_position="first").reset_index(drop=True)
 
 
