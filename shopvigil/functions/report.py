@@ -44,3 +44,8 @@ def leaderboard(ranked: DataFrame, key: str, count_name: str, rule: str,
         F.date_format("window_end", REPORT_TIME_FORMAT), F.lit("\n"),
         body, F.lit("\n" + rule + "\n"))
     return lines.select("window_end", text.alias("report"))
+
+
+def write_reports(reports: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the report blocks, in window order, as plain text files."""
+    reports.orderBy("window_end").select("report").write.mode(mode).text(path)
