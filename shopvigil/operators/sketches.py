@@ -13,8 +13,10 @@ The estimate never undercounts, and overcounts by at most the sum of the
 offsets, which is below ``N / (m + 1)`` for a window with ``N`` events.  With
 ``m = ceil(1 / error)`` every estimate lies in ``[c, c + error * N]``; any
 key whose count beats the ``n``-th largest count by more than ``error * N``
-is kept by some task and ranks in the top ``n``.  Memory per task is bounded
-by ``m`` per window, and only ``m`` rows per window and task are shuffled.
+is kept by some task and ranks in the top ``n``.  Only ``m`` rows per window
+and task are shuffled, however many keys a window holds; a task's memory
+grows with the distinct ``(window, key)`` pairs of its own input split, so
+input splits should be sized accordingly (``spark.sql.files.maxPartitionBytes``).
 """
 
 from __future__ import annotations
