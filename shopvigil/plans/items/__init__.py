@@ -120,3 +120,24 @@ def category_funnel_daily(raw: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"))
     share = F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
     return daily.withColumn("buy_per_view", share)
+
+
+def view_to_purchase(raw: DataFrame) -> DataFrame:
+    """Per user and item bought: first view, first purchase and the time between.
+
+    Only pairs with a purchase give a row; ``first_view_ts`` and
+    ``seconds_to_buy`` are null when the user never viewed the item before
+    buying it.  One aggregation per (user, item) with map-side partial
+    aggregation, so a hot item or user costs one counter per task.
+    """
+    records = behavior_events(raw, ["user_id", "item_id", "behavior", "ts"],
+                              where=F.col("behavior").isin(PAGE_VIEW, PURCHASE))
+    per_pair = records.groupBy("user_id", "item_id").agg(
+        F.min(F.when(F.col("behavior") == PURCHASE, F.col("ts"))).alias("first_buy_ts"),
+        F.min(F.when(F.col("behavior") == PAGE_VIEW, F.col("ts"))).alias("_first_view"))
+    bought = per_pair.where(F.col("first_buy_ts").isNotNull())
+    viewed_before = F.col("_first_view") <= F.col("first_buy_ts")
+    first_view = F.when(viewed_before, F.col("_first_view"))
+    seconds = F.when(viewed_before, F.unix_seconds("first_buy_ts") - F.unix_seconds("_first_view"))
+    return bought.select("user_id", "item_id", first_view.alias("first_view_ts"), "first_buy_ts",
+                         seconds.alias("seconds_to_buy"))

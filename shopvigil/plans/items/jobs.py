@@ -68,3 +68,8 @@ def user_behavior_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views to purchases per category and day."""
     return items.category_funnel_daily(_topic(spark, base_dir))
+
+
+def view_to_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from a user's first view of an item to their first purchase of it."""
+    return items.view_to_purchase(_topic(spark, base_dir))
