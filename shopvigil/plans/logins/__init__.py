@@ -139,3 +139,9 @@ def login_outcomes_hourly(raw: DataFrame) -> DataFrame:
         F.count_if(~fail & (F.col("event_type") != F.lit(SUCCESS))).alias("others"),
         F.count_distinct(F.when(fail, F.col("user_id"))).alias("failing_users"),
         F.count_distinct(F.when(fail, F.col("ip"))).alias("failing_ips"))
+
+
+def write_warnings(warnings: DataFrame, path: str, day_of: str = "first_fail_ts") -> None:
+    """Write login warnings labelled ``warning``, partitioned by day."""
+    from shopvigil.sources.sinks import WARNING_LABEL, labelled, write_table
+    write_table(labelled(warnings, WARNING_LABEL), path, day_of)

@@ -48,3 +48,15 @@ def test_topic_mapping_and_messages(spark):
     assert raw.schema == BEHAVIOR_TOPIC_SCHEMA
     out = sorted(r["value"] for r in behavior_messages(raw).collect())
     assert out == [" junk ", "1,2,3,pv,1772409600"]
+
+
+def test_labelled_warnings_by_day(spark, tmp_path):
+    from shopvigil.plans import logins
+    from shopvigil.sources import LOGIN_LINES_SCHEMA
+    t0 = dt.datetime(2026, 3, 2)
+    raw = spark.createDataFrame([(1, t0, "1,10.0.0.1,fail,1772409600"),
+                                 (2, t0, "1,10.0.0.2,fail,1772409601")], LOGIN_LINES_SCHEMA)
+    out = str(tmp_path / "warnings")
+    logins.write_warnings(logins.login_fail_pairs(raw), out)
+    rows = spark.read.parquet(out).collect()
+    assert [(r["label"], str(r["day"]), r["first_seq"]) for r in rows] == [("warning", "2026-03-02", 1)]
