@@ -53,7 +53,8 @@ def _summarise(size_us: int, slide_us: int, capacity: int):
             return
         frame = counts.rename("local").reset_index()
         frame.columns = ["window_end_us", "key", "local"]
-        frame = frame.sort_values(["window_end_us", "local"], ascending=[True, False])
+        # Ties broken by key, so a recomputed task writes the same summary.
+        frame = frame.sort_values(["window_end_us", "local", "key"], ascending=[True, False, True])
         frame["_pos"] = frame.groupby("window_end_us").cumcount()
         kept = frame[frame["_pos"] < capacity]
         dropped = frame[frame["_pos"] >= capacity].groupby("window_end_us")["local"].max()
