@@ -24,10 +24,12 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The printed leaderboard block of each hot-items window."""
     return items.hot_items_report(_topic(spark, base_dir))
 
 
 def item_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views of every item in every sliding hour, before ranking."""
     return items.item_window_counts(_topic(spark, base_dir))
 
 
@@ -42,26 +44,32 @@ def hot_items_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 3 categories by views per hour-long window sliding by five minutes."""
     return items.hot_categories(_topic(spark, base_dir))
 
 
 def hot_items_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 3 items within each category per sliding hour."""
     return items.hot_items_per_category(_topic(spark, base_dir))
 
 
 def top_bought_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 3 items by purchases per sliding hour."""
     return items.top_bought_items(_topic(spark, base_dir))
 
 
 def top_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 5 users by views per sliding hour: crawlers and automated clients."""
     return items.top_viewers(_topic(spark, base_dir))
 
 
 def behavior_mix_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and distinct users per hour and behaviour value."""
     return items.behavior_mix_hourly(_topic(spark, base_dir))
 
 
 def user_behavior_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user behaviour counts, distinct items and categories, span and active days."""
     return items.user_behavior_features(_topic(spark, base_dir))
 
 

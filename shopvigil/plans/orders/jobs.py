@@ -25,34 +25,42 @@ def order_pay_status_15m(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_paid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creates paid within ten minutes, labelled as paid orders."""
     return orders.orders_paid(_lines(spark, base_dir))
 
 
 def orders_timed_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creates not paid within ten minutes, labelled as timeout orders."""
     return orders.orders_timed_out(_lines(spark, base_dir))
 
 
 def late_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timed-out creates whose first following pay came after the deadline."""
     return orders.late_payments(_lines(spark, base_dir))
 
 
 def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pays with no create of the order before them."""
     return orders.orphan_payments(_lines(spark, base_dir))
 
 
 def duplicate_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders paid more than once, for double-charge review."""
     return orders.duplicate_payments(_lines(spark, base_dir))
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order: creates, pays, other events and first/last times."""
     return orders.order_lifecycle(_lines(spark, base_dir))
 
 
 def order_conversion_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creates per hour, how many were paid within ten minutes, and the share."""
     return orders.order_conversion_hourly(_lines(spark, base_dir))
 
 
 def order_pay_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of time to pay, per day."""
     return orders.order_pay_delay_quantiles(_lines(spark, base_dir))
 
 

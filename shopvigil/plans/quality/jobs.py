@@ -17,34 +17,41 @@ def _raw(spark: SparkSession, base_dir: str) -> list[DataFrame]:
 
 
 def malformed_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units read and rejected per raw table."""
     return quality.malformed_line_counts(*_raw(spark, base_dir))
 
 
 def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every malformed unit of the four raw tables with its locator and raw text."""
     return quality.quarantined_lines(*_raw(spark, base_dir))
 
 
 def behavior_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: arrival lag behind event time and out-of-order records."""
     ensure_utc(spark)
     return quality.behavior_arrival_lag(read_raw(spark, base_dir, "behavior_topic"))
 
 
 def late_behavior_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour records behind the topic's event-time watermark (delay 0)."""
     ensure_utc(spark)
     return quality.late_behavior_rows(read_raw(spark, base_dir, "behavior_topic"))
 
 
 def late_access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines at or behind their file's 60-second watermark."""
     ensure_utc(spark)
     return quality.late_access_lines(read_raw(spark, base_dir, "access_lines"))
 
 
 def late_login_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sign-in lines at or behind the one-second watermark."""
     ensure_utc(spark)
     return quality.late_login_lines(read_raw(spark, base_dir, "login_lines"))
 
 
 def late_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines at or behind the one-second watermark."""
     ensure_utc(spark)
     return quality.late_order_lines(read_raw(spark, base_dir, "order_lines"))
 

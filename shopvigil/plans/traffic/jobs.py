@@ -20,6 +20,7 @@ def hot_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_urls_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The printed leaderboard block of each hot-URL window."""
     return traffic.hot_urls_report(_lines(spark, base_dir))
 
 
@@ -29,18 +30,22 @@ def hot_urls_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def url_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of every URL in every sliding minute, before ranking."""
     return traffic.url_window_counts(_lines(spark, base_dir))
 
 
 def hot_ips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 5 client addresses by requests per sliding minute."""
     return traffic.hot_ips(_lines(spark, base_dir))
 
 
 def busy_ips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses with at least 30 requests in a sliding minute, with their distinct URLs."""
     return traffic.busy_ips(_lines(spark, base_dir))
 
 
 def site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits, distinct URLs and distinct addresses per sliding minute."""
     return traffic.site_traffic(_lines(spark, base_dir))
 
 
