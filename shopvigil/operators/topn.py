@@ -1,0 +1,104 @@
+"""Exact top-N per sliding window without counting every key in every window.
+
+Counting every ``(window, key)`` pair multiplies a long-tailed key set by
+``size / slide`` (12 for an hour by five minutes) before the shuffle, which
+at volume is larger than the input.  Only keys that can reach a window's top
+``n`` need exact counts, and a cheap bound finds them:
+
+1. count events once per pane (one slide) and key;
+2. per pane keep its top ``n`` keys; every other key of that pane has at most
+   the pane's ``n``-th count (0 if the pane has fewer than ``n`` keys);
+3. a window's *candidates* are the keys in the top ``n`` of any of its panes,
+   counted exactly from the pane counts; any other key has at most
+   ``U`` = the sum of its panes' ``n``-th counts;
+4. if ``U`` is below the ``n``-th best candidate count (or 0), the window's
+   top ``n`` is the candidates' top ``n``; otherwise the window is recounted
+   in full.
+
+Step 4 makes the result exact; the full recount runs only for windows whose
+counts are flat (few events, no clear leaders), which are cheap.  Only pane
+counts and per-window candidates cross the network.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopvigil.operators.durations import to_micros
+
+
+def _pane_of(ts: Column, slide_us: int) -> Column:
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(slide_us))) / F.lit(slide_us)).cast("bigint")
+
+
+def _offsets(df: DataFrame, per_window: int) -> DataFrame:
+    """Each row once per offset ``_i`` in 1..per_window: a pane p lies in the
+    windows ending at panes p+1..p+per_window."""
+    return df.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                     F.lit(per_window).cast("bigint"))))
+
+
+def sliding_top_n(events: DataFrame, key: str, ts: str = "ts", size: str = "1 hour",
+                  slide: str = "5 minutes", n: int = 3, count_name: str = "count",
+                  groups: Sequence[str] = ()) -> DataFrame:
+    """Top ``n`` keys per window (and per ``groups``) by count, then key.
+
+    Same rows as ranking all window counts; returns ``window_end, *groups,
+    rank, key, count_name``.
+    """
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    per_window = size_us // slide_us
+    groups = list(groups)
+    timed = events.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
+    panes = (timed.groupBy(*groups, _pane_of(F.col(ts), slide_us).alias("_pane"), key)
+             .agg(F.count(F.lit(1)).alias("_c")))
+
+    # Top n keys of each pane and the pane's bound for all other keys.
+    pane_order = Window.partitionBy(*groups, "_pane").orderBy(F.col("_c").desc(), F.col(key).asc())
+    tops = panes.withColumn("_r", F.row_number().over(pane_order)).where(F.col("_r") <= n)
+    bounds = tops.groupBy(*groups, "_pane").agg(
+        F.when(F.count(F.lit(1)) >= n, F.min("_c")).otherwise(F.lit(0)).alias("_bound"))
+    window_bound = (_offsets(bounds, per_window)
+                    .groupBy(*groups, (F.col("_pane") + F.col("_i")).alias("_end"))
+                    .agg(F.sum("_bound").alias("_u")))
+
+    # Candidates of each window, counted exactly from the pane counts.
+    candidates = (_offsets(tops.select(*groups, key, "_pane"), per_window)
+                  .select(*groups, key, (F.col("_pane") + F.col("_i")).alias("_end")).distinct())
+    spans = (_offsets(candidates, per_window)
+             .select(*groups, key, "_end", (F.col("_end") - F.col("_i")).alias("_pane")))
+    exact = (spans.join(panes, [*groups, "_pane", key])
+             .groupBy(*groups, "_end", key).agg(F.sum("_c").alias(count_name)))
+    best = _ranked(exact, groups, key, count_name, n)
+    nth = best.groupBy(*groups, "_end").agg(
+        F.count(F.lit(1)).alias("_k"), F.min(count_name).alias("_nth"))
+    verdict = window_bound.join(nth, [*groups, "_end"], "left").select(
+        *groups, "_end",
+        ((F.col("_u") == 0) | ((F.col("_k") >= n) & (F.col("_u") < F.col("_nth")))).alias("_safe"))
+    settled = best.join(verdict.where("_safe"), [*groups, "_end"], "left_semi")
+
+    # Windows the bound cannot settle: recount them from all their panes.
+    unsettled = verdict.where(~F.col("_safe")).select(*groups, "_end")
+    unsettled_panes = _offsets(unsettled, per_window).select(
+        *groups, (F.col("_end") - F.col("_i")).alias("_pane"), "_end")
+    recount = (panes.join(unsettled_panes, [*groups, "_pane"])
+               .groupBy(*groups, "_end", key).agg(F.sum("_c").alias(count_name)))
+    rest = _ranked(recount, groups, key, count_name, n)
+
+    out = settled.unionByName(rest)
+    return out.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), *groups,
+                      F.col("rank").cast("int").alias("rank"), key, count_name)
+
+
+def _ranked(counts: DataFrame, groups: list[str], key: str, count_name: str, n: int) -> DataFrame:
+    order = Window.partitionBy(*groups, "_end").orderBy(F.col(count_name).desc(), F.col(key).asc())
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+__all__ = ["sliding_top_n"]

@@ -14,6 +14,7 @@ from shopvigil.functions.report import (
     ITEMS_LINE, ITEMS_RULE, ITEMS_TIME_LABEL, leaderboard,
 )
 from shopvigil.operators.ranking import windowed_top_n
+from shopvigil.operators.topn import sliding_top_n
 from shopvigil.operators.windows import window_counts
 from shopvigil.plans.ingest import behavior_events
 
@@ -34,12 +35,19 @@ def item_window_counts(raw: DataFrame, size: str = "1 hour", slide: str = "5 min
 
 
 def hot_items(raw: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
-              behavior: str = PAGE_VIEW, count_name: str = "view_count") -> DataFrame:
+              behavior: str = PAGE_VIEW, count_name: str = "view_count",
+              method: str = "direct") -> DataFrame:
     """Top ``n`` items by views per sliding window.
 
     Ordered by count descending, then item id ascending; columns
-    ``window_end, rank, item_id, <count_name>``.
+    ``window_end, rank, item_id, <count_name>``.  ``method="pruned"`` counts
+    only items that can reach a window's top ``n`` (see
+    ``operators.topn``): fewer rows shuffled on very large long-tailed item
+    sets, more stages on small ones.
     """
+    if method == "pruned":
+        views = behavior_of(raw, behavior, ["item_id", "ts"])
+        return sliding_top_n(views, "item_id", size=size, slide=slide, n=n, count_name=count_name)
     counts = item_window_counts(raw, size, slide, behavior, count_name)
     return windowed_top_n(counts, "item_id", count_name, n)
 

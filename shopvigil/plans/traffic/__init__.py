@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, leaderboard
 from shopvigil.operators.ranking import windowed_top_n
 from shopvigil.operators.sketches import approx_window_top_n
+from shopvigil.operators.topn import sliding_top_n
 from shopvigil.operators.windows import window_counts, window_expand
 from shopvigil.plans.ingest import access_table
 
@@ -25,8 +26,14 @@ def url_window_counts(raw: DataFrame, size: str = "1 minute", slide: str = "5 se
 
 
 def hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
-             key: str = "url") -> DataFrame:
-    """Top ``n`` keys by hits per window, ties by key bytes ascending."""
+             key: str = "url", method: str = "direct") -> DataFrame:
+    """Top ``n`` keys by hits per window, ties by key bytes ascending.
+
+    ``method="pruned"`` counts only keys that can reach a window's top ``n``.
+    """
+    if method == "pruned":
+        hits = access_table(raw).select(key, "ts")
+        return sliding_top_n(hits, key, size=size, slide=slide, n=n, count_name="hit_count")
     counts = url_window_counts(raw, size, slide, key)
     return windowed_top_n(counts, key, "hit_count", n)
 

@@ -1,0 +1,51 @@
+"""The pruned top-N equals ranking every window count, including windows
+the bound cannot settle."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopvigil.operators.ranking import windowed_top_n
+from shopvigil.operators.topn import sliding_top_n
+from shopvigil.operators.windows import window_counts
+from shopvigil.plans import items, traffic
+from shopvigil.sources import read_access_lines, read_behavior_topic
+from tests.conftest import data_dir
+
+
+def _rows(df, columns):
+    return sorted(map(tuple, df.select(*columns).collect()))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "sf0.01"])
+def test_pruned_matches_direct_on_tables(spark, table_set):
+    raw = read_behavior_topic(spark, data_dir(table_set))
+    cols = ["window_end", "rank", "item_id", "view_count"]
+    assert _rows(items.hot_items(raw, method="pruned"), cols) == _rows(items.hot_items(raw), cols)
+    access = read_access_lines(spark, data_dir(table_set))
+    cols = ["window_end", "rank", "url", "hit_count"]
+    assert _rows(traffic.hot_urls(access, method="pruned"), cols) == _rows(traffic.hot_urls(access), cols)
+
+
+def test_pruned_matches_direct_on_flat_and_grouped_counts(spark):
+    # Made-up events: few keys, near-equal counts and many ties, so most
+    # windows need the full recount, plus a group column.
+    rng = random.Random(7)
+    base = dt.datetime(2026, 3, 2)
+    rows = [(rng.randrange(3), rng.randrange(6), base + dt.timedelta(seconds=rng.randrange(7200)))
+            for _ in range(3000)]
+    schema = T.StructType([T.StructField("g", T.LongType()), T.StructField("k", T.LongType()),
+                           T.StructField("ts", T.TimestampType())])
+    events = spark.createDataFrame(rows, schema)
+    for n in (1, 3, 5):
+        got = sliding_top_n(events, "k", n=n, count_name="c", groups=["g"])
+        want = windowed_top_n(window_counts(events, ["g", "k"], count_name="c"), "k", "c", n,
+                              extra_groups=["g"])
+        cols = ["window_end", "g", "rank", "k", "c"]
+        assert _rows(got, cols) == _rows(want, cols)
+    assert events.where(F.col("k").isNull()).count() == 0
