@@ -5,16 +5,20 @@ the epoch, so an event at ``ts`` lies in the ``size / slide`` windows whose end
 is in ``(ts, ts + size]``.
 
 Sliding windows multiply every event by ``size / slide`` (12 for one hour by
-five minutes).  By default each event is expanded into its windows inside the
-map-side stage (Spark's ``Expand``) and counted by a partial hash aggregate
-before the shuffle, so a hot key costs one counter per window and task, not a
-row per event, and only one shuffle is needed.
-
-With ``preaggregate=True`` events are first counted per *pane* (one slide
-long) and key, and only the pane counts are expanded and summed.  That saves
-hash updates when keys repeat many times within a pane, at the price of a
-second shuffle; on long-tailed keys (most panes hold an item once) the single
-shuffle is faster.
+five minutes).  Expanding raw events before the shuffle would ship up to
+twelve rows per distinct (pane, key) pair of every task, which on a
+long-tailed key set is larger than the input.  Instead:
+
+1. events are counted per *pane* (one slide long) and key, with map-side
+   partial aggregation, so a hot key costs one counter per pane and task;
+2. the pane counts are hash-partitioned by key alone -- a key contributes at
+   most one row per pane, so even the hottest key is small here;
+3. each pane count is expanded into its windows and summed inside the task:
+   the key partitioning already groups every window of a key, so no further
+   shuffle is needed.
+
+``method="direct"`` expands raw events map-side instead (one shuffle, twelve
+partial counters per pane and key); tumbling windows always count directly.
 """
 
 from __future__ import annotations
@@ -42,7 +46,7 @@ def pane_start(ts: Column, slide_us: int) -> Column:
 
 def window_counts(events: DataFrame, keys: Sequence[str], ts: str = "ts",
                   size: str | int = "1 hour", slide: str | int = "5 minutes",
-                  count_name: str = "count", preaggregate: bool = False) -> DataFrame:
+                  count_name: str = "count", method: str = "panes") -> DataFrame:
     """Rows per window and key with at least one event.
 
     Returns ``window_start, window_end, *keys, <count_name>``.  Rows with a
@@ -51,16 +55,25 @@ def window_counts(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     size_us, slide_us = to_micros(size), to_micros(slide)
     keys = list(keys)
     timed = events.where(F.col(ts).isNotNull())
-    if size_us == slide_us or not preaggregate or size_us % slide_us != 0:
+    if size_us == slide_us or method == "direct" or size_us % slide_us != 0 or not keys:
         grouped = (timed.groupBy(_window_struct(F.col(ts), size_us, slide_us).alias("w"), *keys)
                    .agg(F.count(F.lit(1)).alias(count_name)))
-    else:
-        panes = (timed.groupBy(pane_start(F.col(ts), slide_us).alias("_pane"), *keys)
-                 .agg(F.count(F.lit(1)).alias("_n")))
-        grouped = (panes.groupBy(_window_struct(F.col("_pane"), size_us, slide_us).alias("w"), *keys)
-                   .agg(F.sum("_n").alias(count_name)))
-    return grouped.select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), *keys, count_name)
+        return grouped.select(F.col("w.start").alias("window_start"),
+                              F.col("w.end").alias("window_end"), *keys, count_name)
+    micros = F.unix_micros(F.col(ts))
+    panes = (timed.groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"), *keys)
+             .agg(F.count(F.lit(1)).alias("_n")))
+    per_window = size_us // slide_us
+    # A fixed partition count: the expansion after this exchange is the
+    # CPU-heavy step, so adaptive coalescing must not fold it into few tasks.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (panes.repartition(partitions, *keys)
+              .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                      F.lit(per_window).cast("bigint")))))
+    grouped = spread.groupBy(*keys, (F.col("_pane") + F.col("_i") * F.lit(slide_us)).alias("_end")).agg(
+        F.sum("_n").alias(count_name))
+    return grouped.select(F.timestamp_micros(F.col("_end") - F.lit(size_us)).alias("window_start"),
+                          F.timestamp_micros("_end").alias("window_end"), *keys, count_name)
 
 
 def window_expand(events: DataFrame, ts: str = "ts", size: str | int = "1 hour",

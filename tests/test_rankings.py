@@ -77,6 +77,6 @@ def test_pane_and_direct_counting_agree(spark):
     from shopvigil.operators.windows import window_counts
     from shopvigil.plans.ingest import behavior_events
     views = behavior_events(_topic(spark), ["item_id", "ts"])
-    a = window_counts(views, ["item_id"], size="1 hour", slide="5 minutes", preaggregate=True)
+    a = window_counts(views, ["item_id"], size="1 hour", slide="5 minutes", method="direct")
     b = window_counts(views, ["item_id"], size="1 hour", slide="5 minutes")
     assert sorted(a.collect()) == sorted(b.collect())
