@@ -87,3 +87,19 @@ def window_expand(events: DataFrame, ts: str = "ts", size: str | int = "1 hour",
     return (events.where(F.col(ts).isNotNull())
             .withColumn("_w", _window_struct(F.col(ts), size_us, slide_us))
             .withColumn("window_end", F.col("_w.end")).drop("_w"))
+
+
+def windows_by_key(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int) -> DataFrame:
+    """Pane rows (``_pane`` in micros) partitioned by ``keys``, each expanded
+    to its windows (``_end``) inside the task.
+
+    Every window of a key is then in the key's task, so per-key window
+    aggregates (sums, distinct values) need no further shuffle, and a value's
+    (window, value) pairs are seen by exactly one task.
+    """
+    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_window = size_us // slide_us
+    return (panes.repartition(partitions, *keys)
+            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                    F.lit(per_window).cast("bigint"))))
+            .withColumn("_end", F.col("_pane") + F.col("_i") * F.lit(slide_us)).drop("_i"))

@@ -14,7 +14,8 @@ from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, le
 from shopvigil.operators.ranking import windowed_top_n
 from shopvigil.operators.sketches import approx_window_top_n
 from shopvigil.operators.topn import sliding_top_n
-from shopvigil.operators.windows import window_counts, window_expand
+from shopvigil.operators.durations import to_micros
+from shopvigil.operators.windows import window_counts, windows_by_key
 from shopvigil.plans.ingest import access_table
 
 
@@ -51,30 +52,55 @@ def hot_urls_report(raw: DataFrame, n: int = 5, size: str = "1 minute",
     return leaderboard(ranked, "url", "hit_count", URLS_RULE, URLS_TIME_LABEL, URLS_LINE)
 
 
-def _hits_per_window(raw: DataFrame, size: str, slide: str) -> DataFrame:
-    """Each hit once per window it lies in (``window_end, url, ip``).
-
-    Distinct counts are then taken by Spark's distinct-aggregate rewrite,
-    which partially aggregates ``(window, value)`` pairs before the shuffle.
-    """
-    hits = access_table(raw).select("url", "ip", "ts")
-    return window_expand(hits, size=size, slide=slide)
-
-
 def busy_ips(raw: DataFrame, threshold: int = 30, size: str = "1 minute",
              slide: str = "5 seconds") -> DataFrame:
-    """Addresses with at least ``threshold`` hits in a window, with distinct URLs."""
-    per_ip = _hits_per_window(raw, size, slide).groupBy("window_end", "ip").agg(
-        F.count(F.lit(1)).alias("hit_count"), F.count_distinct("url").alias("distinct_urls"))
-    return per_ip.where(F.col("hit_count") >= threshold)
+    """Addresses with at least ``threshold`` hits in a window, with distinct URLs.
+
+    Hits are counted per pane, address and URL, partitioned by address and
+    expanded into windows inside the task, so both the hit count and the
+    distinct URLs of an address's window are computed where its panes live.
+    """
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    hits = access_table(raw).select("ip", "url", "ts")
+    micros = F.unix_micros("ts")
+    panes = hits.groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"), "ip", "url").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_ip = windows_by_key(panes, ["ip"], size_us, slide_us).groupBy("ip", "_end").agg(
+        F.sum("_n").alias("hit_count"), F.count_distinct("url").alias("distinct_urls"))
+    return per_ip.where(F.col("hit_count") >= threshold).select(
+        F.timestamp_micros("_end").alias("window_end"), "ip", "hit_count", "distinct_urls")
 
 
 def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
-    """Hits, distinct URLs and distinct addresses per window, all exact."""
-    return _hits_per_window(raw, size, slide).groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.count_distinct("ip").alias("distinct_ips"))
+    """Hits, distinct URLs and distinct addresses per window, all exact.
+
+    One pane-level aggregate ``(pane, url, ip) -> hits`` feeds three
+    branches (Spark reuses its shuffle): hits per pane expanded into windows,
+    and distinct URLs and addresses each counted from pane values partitioned
+    by value and expanded inside the task.
+    """
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    micros = F.unix_micros("ts")
+    panes = (access_table(raw).groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"),
+                                       "url", "ip").agg(F.count(F.lit(1)).alias("_n")))
+    per_pane = panes.groupBy("_pane").agg(F.sum("_n").alias("_n"))
+    per_window = size_us // slide_us
+    hits = (per_pane.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                          F.lit(per_window).cast("bigint"))))
+            .groupBy((F.col("_pane") + F.col("_i") * F.lit(slide_us)).alias("_end"))
+            .agg(F.sum("_n").alias("hits")))
+
+    def distinct_of(value: str, name: str) -> DataFrame:
+        values = panes.select("_pane", value).distinct()
+        per_task = (windows_by_key(values, [value], size_us, slide_us)
+                    .groupBy(F.spark_partition_id().alias("_task"), "_end")
+                    .agg(F.count_distinct(value).alias("_d")))
+        return per_task.groupBy("_end").agg(F.sum("_d").alias(name))
+
+    joined = hits.join(distinct_of("url", "distinct_urls"), "_end").join(
+        distinct_of("ip", "distinct_ips"), "_end")
+    return joined.select(F.timestamp_micros("_end").alias("window_end"), "hits",
+                         "distinct_urls", "distinct_ips")
 
 
 def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
