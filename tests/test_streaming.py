@@ -84,6 +84,9 @@ def test_detector_survives_restart_and_replay(spark, tmp_path, name, table, make
     detector.start(stream_raw(spark, str(source), table, 1), root,
                    {"availableNow": True}).awaitTermination()
     detector.finish(spark, root)
+    # Only the newest state folders are kept (plus the end-of-input one).
+    kept = [d for d in os.listdir(detector.paths(root)["context"]) if d.startswith("batch_id=")]
+    assert len(kept) <= 3
     got = detector.results(spark, root).select(*columns)
     assert_same_rows(got, duck(TABLE_SET).execute(reference_sql(name)).df())
 
