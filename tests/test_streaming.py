@@ -28,10 +28,25 @@ from tests.frames import assert_same_rows
 TABLE_SET = "sf0.001"
 
 
-def _cut(table: str, order: list[str], folder, pieces: int) -> list[str]:
-    """Write the table as ``pieces`` files in arrival order; return their paths."""
+def _cut(table: str, order: list[str], folder, pieces: int, seed: int | None = None) -> list[str]:
+    """Write the table as ``pieces`` files in arrival order; return their paths.
+
+    With ``seed`` the cut points are random instead of even.
+    """
     data = pq.read_table(os.path.join(data_dir(TABLE_SET), f"{table}.parquet"))
     data = data.sort_by([(c, "ascending") for c in order])
+    if seed is not None:
+        import random
+        cuts = sorted(random.Random(seed).sample(range(1, data.num_rows), pieces - 1))
+        bounds = list(zip([0, *cuts], [*cuts, data.num_rows]))
+        base = time.time() - 1000
+        paths = []
+        for i, (lo, hi) in enumerate(bounds):
+            path = str(folder / f"{table}-{i:03d}.parquet.pending")
+            pq.write_table(data.slice(lo, hi - lo), path)
+            os.utime(path, (base + 10 * i, base + 10 * i))
+            paths.append(path)
+        return paths
     step = -(-data.num_rows // pieces)
     paths = []
     # The file source takes new files in modification-time order; space the
@@ -170,3 +185,18 @@ def test_order_status_upsert_pending_then_final(spark, tmp_path):
                        trigger={"availableNow": True}).awaitTermination()
     assert_same_rows(read_order_status(spark, root, input_ended=True),
                      duck(TABLE_SET).execute(reference_sql("order_status_upsert")).df())
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+@pytest.mark.parametrize("name,table,make,columns", [DETECTORS[1], DETECTORS[2]])
+def test_detector_random_cuts(spark, tmp_path, seed, name, table, make, columns):
+    source = tmp_path / "in"
+    source.mkdir()
+    _release(_cut(table, ["recv_seq"], source, 6, seed=seed))
+    root = str(tmp_path / "job")
+    detector = make()
+    detector.start(stream_raw(spark, str(source), table, 1), root,
+                   {"availableNow": True}).awaitTermination()
+    detector.finish(spark, root)
+    got = detector.results(spark, root).select(*columns)
+    assert_same_rows(got, duck(TABLE_SET).execute(reference_sql(name)).df())
