@@ -74,33 +74,35 @@ def busy_ips(raw: DataFrame, threshold: int = 30, size: str = "1 minute",
 def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
     """Hits, distinct URLs and distinct addresses per window, all exact.
 
-    One pane-level aggregate ``(pane, url, ip) -> hits`` feeds three
-    branches (Spark reuses its shuffle): hits per pane expanded into windows,
-    and distinct URLs and addresses each counted from pane values partitioned
-    by value and expanded inside the task.
+    One pane-level aggregate ``(pane, url, ip) -> hits`` feeds two branches
+    (Spark reuses its shuffle): hits per pane expanded into windows, and the
+    pane's distinct URLs and addresses, tagged by kind, partitioned by value
+    and expanded inside the task, so each (window, value) pair is seen by one
+    task and per-task distinct counts add up exactly.
     """
     size_us, slide_us = to_micros(size), to_micros(slide)
     micros = F.unix_micros("ts")
     panes = (access_table(raw).groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"),
                                        "url", "ip").agg(F.count(F.lit(1)).alias("_n")))
-    per_pane = panes.groupBy("_pane").agg(F.sum("_n").alias("_n"))
     per_window = size_us // slide_us
-    hits = (per_pane.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                          F.lit(per_window).cast("bigint"))))
+    hits = (panes.groupBy("_pane").agg(F.sum("_n").alias("_n"))
+            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                    F.lit(per_window).cast("bigint"))))
             .groupBy((F.col("_pane") + F.col("_i") * F.lit(slide_us)).alias("_end"))
             .agg(F.sum("_n").alias("hits")))
-
-    def distinct_of(value: str, name: str) -> DataFrame:
-        values = panes.select("_pane", value).distinct()
-        per_task = (windows_by_key(values, [value], size_us, slide_us)
-                    .groupBy(F.spark_partition_id().alias("_task"), "_end")
-                    .agg(F.count_distinct(value).alias("_d")))
-        return per_task.groupBy("_end").agg(F.sum("_d").alias(name))
-
-    joined = hits.join(distinct_of("url", "distinct_urls"), "_end").join(
-        distinct_of("ip", "distinct_ips"), "_end")
+    values = (panes.select("_pane", F.lit("url").alias("_kind"), F.col("url").alias("_value"))
+              .unionByName(panes.select("_pane", F.lit("ip").alias("_kind"), F.col("ip").alias("_value")))
+              .distinct())
+    per_task = (windows_by_key(values, ["_kind", "_value"], size_us, slide_us)
+                .groupBy(F.spark_partition_id().alias("_task"), "_end", "_kind")
+                .agg(F.count_distinct("_value").alias("_d")))
+    distinct = per_task.groupBy("_end").agg(
+        F.sum(F.when(F.col("_kind") == "url", F.col("_d")).otherwise(0)).alias("distinct_urls"),
+        F.sum(F.when(F.col("_kind") == "ip", F.col("_d")).otherwise(0)).alias("distinct_ips"))
+    joined = hits.join(distinct, "_end")
     return joined.select(F.timestamp_micros("_end").alias("window_end"), "hits",
-                         "distinct_urls", "distinct_ips")
+                         F.col("distinct_urls").cast("bigint").alias("distinct_urls"),
+                         F.col("distinct_ips").cast("bigint").alias("distinct_ips"))
 
 
 def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
