@@ -29,8 +29,10 @@ def _counts(name: str, parsed: DataFrame) -> DataFrame:
 def malformed_line_counts(behavior_raw: DataFrame, access_raw: DataFrame,
                           login_raw: DataFrame, order_raw: DataFrame) -> DataFrame:
     """Units read and rejected per raw table; four rows always."""
-    behavior = ingest.parse_behavior(
-        behavior_raw.dropDuplicates(ingest.RECORD_KEY))
+    # Copies of a record parse alike, so only the key and the verdict are
+    # de-duplicated (a narrow shuffle) rather than the raw text.
+    behavior = (ingest.parse_behavior(behavior_raw)
+                .select(*ingest.RECORD_KEY, "well_formed").dropDuplicates(ingest.RECORD_KEY))
     return (_counts("behavior_topic", behavior)
             .unionByName(_counts("access_lines", ingest.parse_access(access_raw)))
             .unionByName(_counts("login_lines", ingest.parse_login(login_raw)))
