@@ -38,13 +38,20 @@ ITEM_COUNTS_SCHEMA = T.StructType([
 
 def start_item_counts(raw_stream: DataFrame, root: str, size: str = "1 hour",
                       slide: str = "5 minutes", trigger: dict | None = None,
-                      dedup_delay: str = "1 hour") -> StreamingQuery:
-    """Merge per-window item view counts into the table under ``root``."""
+                      dedup_delay: str = "1 hour", compact_every: int = 20) -> StreamingQuery:
+    """Merge per-window item view counts into the table under ``root``.
+
+    Every ``compact_every`` batches the table so far is written as a
+    snapshot, so reading it folds one snapshot and the deltas after it.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         views = behavior_table(batch).where(F.col("behavior") == F.lit("pv")).select("item_id", "ts")
         deltas = window_counts(views, ["item_id"], size=size, slide=slide, count_name="view_count")
         write_batch(deltas, f"{root}/deltas", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            write_batch(read_item_counts(spark, root, upto=batch_id), f"{root}/snapshots", batch_id)
 
     writer = (dedup_records(raw_stream, dedup_delay).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -53,10 +60,26 @@ def start_item_counts(raw_stream: DataFrame, root: str, size: str = "1 hour",
     return writer.start()
 
 
-def read_item_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The current table: one row per window and item."""
-    deltas = read_batches(spark, f"{root}/deltas", ITEM_COUNTS_SCHEMA)
-    return deltas.groupBy("window_start", "window_end", "item_id").agg(
+def read_item_counts(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto`` (default: latest): one row per window and item.
+
+    Folds the newest snapshot before ``upto`` (any, without ``upto``) with
+    the deltas after it up to ``upto``, so a replayed compaction at batch
+    ``k`` never reads its own earlier attempt.
+    """
+    with_batch = T.StructType([*ITEM_COUNTS_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    snapshots = read_batches(spark, f"{root}/snapshots", with_batch)
+    deltas = read_batches(spark, f"{root}/deltas", with_batch)
+    if upto is not None:
+        snapshots = snapshots.where(F.col(BATCH_COLUMN) < upto)
+        deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
+    latest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+    if latest is None:
+        parts = deltas
+    else:
+        parts = snapshots.where(F.col(BATCH_COLUMN) == latest).unionByName(
+            deltas.where(F.col(BATCH_COLUMN) > latest))
+    return parts.groupBy("window_start", "window_end", "item_id").agg(
         F.sum("view_count").alias("view_count"))
 
 

@@ -159,11 +159,12 @@ def test_item_counts_upsert_survives_restart_and_replay(spark, tmp_path):
     root = str(tmp_path / "job")
     _release(paths[:2])
     start_item_counts(stream_raw(spark, str(source), "behavior_topic", 1), root,
-                      trigger={"availableNow": True}).awaitTermination()
+                      trigger={"availableNow": True}, compact_every=2).awaitTermination()
     _undo_last_commit(f"{root}/checkpoint")
     _release(paths[2:])
     start_item_counts(stream_raw(spark, str(source), "behavior_topic", 1), root,
-                      trigger={"availableNow": True}).awaitTermination()
+                      trigger={"availableNow": True}, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(root, "snapshots"))
     assert_same_rows(read_item_counts(spark, root),
                      duck(TABLE_SET).execute(reference_sql("item_counts_upsert")).df())
 
