@@ -93,11 +93,13 @@ _CLOCK = T.StructType([T.StructField("max_us", T.LongType())])
 
 
 def start_order_status(raw_stream: DataFrame, root: str, deadline: str = "600 seconds",
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Merge each create's current payment status into the table under ``root``.
 
     Every well-formed line is kept, however late.  A batch re-derives the
     status of every create of the orders it touched from all their events.
+    Every ``compact_every`` batches the latest version of every create is
+    written as a snapshot, so reading folds one snapshot and later versions.
     """
     deadline_us = to_micros(deadline)
 
@@ -122,6 +124,8 @@ def start_order_status(raw_stream: DataFrame, root: str, deadline: str = "600 se
         write_batch(versions, f"{root}/versions", batch_id)
         spark.createDataFrame([(seen_max,)], _CLOCK).write.mode("overwrite").parquet(
             f"{root}/clock/{BATCH_COLUMN}={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            write_batch(_latest_versions(spark, root, upto=batch_id), f"{root}/snapshots", batch_id)
 
     writer = raw_stream.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", f"{root}/checkpoint")
@@ -130,12 +134,28 @@ def start_order_status(raw_stream: DataFrame, root: str, deadline: str = "600 se
     return writer.start()
 
 
+def _latest_versions(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Latest version of every create: the newest snapshot before ``upto``
+    (any, without ``upto``) folded with the versions after it."""
+    with_batch = T.StructType([*STATUS_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    snapshots = read_batches(spark, f"{root}/snapshots", with_batch)
+    versions = read_batches(spark, f"{root}/versions", with_batch)
+    if upto is not None:
+        snapshots = snapshots.where(F.col(BATCH_COLUMN) < upto)
+        versions = versions.where(F.col(BATCH_COLUMN) <= upto)
+    latest_snapshot = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+    if latest_snapshot is not None:
+        versions = snapshots.where(F.col(BATCH_COLUMN) == latest_snapshot).unionByName(
+            versions.where(F.col(BATCH_COLUMN) > latest_snapshot))
+    newest = Window.partitionBy("create_seq").orderBy(F.col("version").desc())
+    return (versions.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
+            .select(*STATUS_SCHEMA.fieldNames()))
+
+
 def read_order_status(spark: SparkSession, root: str, deadline: str = "600 seconds",
                       input_ended: bool = False) -> DataFrame:
     """The current table: the latest status of each create."""
-    versions = read_batches(spark, f"{root}/versions", STATUS_SCHEMA)
-    latest = versions.withColumn("_r", F.row_number().over(
-        Window.partitionBy("create_seq").orderBy(F.col("version").desc()))).where("_r = 1")
+    latest = _latest_versions(spark, root)
     clock = read_batches(spark, f"{root}/clock", _CLOCK).agg(F.max("max_us").alias("_now"))
     passed = F.unix_micros("create_ts") + F.lit(to_micros(deadline)) <= F.col("_now")
     if input_ended:
