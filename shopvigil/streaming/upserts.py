@@ -156,11 +156,10 @@ def read_order_status(spark: SparkSession, root: str, deadline: str = "600 secon
                       input_ended: bool = False) -> DataFrame:
     """The current table: the latest status of each create."""
     latest = _latest_versions(spark, root)
-    clock = read_batches(spark, f"{root}/clock", _CLOCK).agg(F.max("max_us").alias("_now"))
-    passed = F.unix_micros("create_ts") + F.lit(to_micros(deadline)) <= F.col("_now")
+    now = read_batches(spark, f"{root}/clock", _CLOCK).agg(F.max("max_us")).first()[0]
+    passed = F.unix_micros("create_ts") + F.lit(to_micros(deadline)) <= F.lit(now).cast("bigint")
     if input_ended:
         passed = F.lit(True)
-    status = F.when((F.col("status") == F.lit(PENDING)) & passed, F.lit(orders.TIMEOUT)).otherwise(
-        F.col("status"))
-    return latest.crossJoin(F.broadcast(clock)).select(
-        "order_id", "create_seq", "create_ts", "pay_ts", status.alias("status"))
+    status = F.when((F.col("status") == F.lit(PENDING)) & F.coalesce(passed, F.lit(False)),
+                    F.lit(orders.TIMEOUT)).otherwise(F.col("status"))
+    return latest.select("order_id", "create_seq", "create_ts", "pay_ts", status.alias("status"))
