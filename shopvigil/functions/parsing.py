@@ -67,8 +67,9 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 def strict_log_time(text: Column) -> Column:
     """``dd/MM/yyyy:HH:mm:ss`` in UTC with two-digit day and month.
 
-    Month names, impossible dates (day 32, 30 February, hour 24) and any
-    extra text give null.
+    Month names, impossible dates (day 32, 30 February, hour 24, year 0000)
+    and any extra text give null, so times stay within years 1 to 9999 like
+    every other event time.
     """
-    return F.when(text.rlike(LOG_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+    parsed = F.when(text.rlike(LOG_TIME_PATTERN), F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+    return F.when(F.year(parsed) >= 1, parsed)

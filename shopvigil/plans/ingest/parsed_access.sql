@@ -15,4 +15,4 @@ FROM (
           WHERE line IS NOT NULL)
   )
 )
-WHERE n >= 7 AND ts IS NOT NULL
+WHERE n >= 7 AND ts IS NOT NULL AND year(ts) >= 1

@@ -74,3 +74,46 @@ def test_parser_matches_rules(spark, seed):
     want = {i: m for i, m in enumerate(map(model, lines)) if m is not None}
     assert got == want
     assert len(want) > 20
+
+
+DATES = ["02/03/2026:00:00:28", "29/02/2024:23:59:59", "29/02/2026:10:00:00", "31/04/2026:10:00:00",
+         "32/03/2026:00:00:00", "02/13/2026:00:00:00", "02/03/2026:24:00:00", "02/03/2026:23:60:00",
+         "2/03/2026:00:00:00", "02/Mar/2026:00:00:00", "01/01/0000:00:00:00", "01/01/0001:00:00:00",
+         "31/12/9999:23:59:59", "02/03/2026:00:00:28Z", "02-03-2026:00:00:28"]
+
+
+def access_model(line: str):
+    parts = line.split(" ")
+    if len(parts) < 7:
+        return None
+    f = [_field(p) for p in parts]
+    if not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}", f[3], flags=re.ASCII):
+        return None
+    try:
+        ts = dt.datetime.strptime(f[3], "%d/%m/%Y:%H:%M:%S")
+    except ValueError:
+        return None
+    return (f[0], f[1], ts.replace(tzinfo=dt.timezone.utc).timestamp(), f[5], f[6])
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_access_parser_matches_rules(spark, seed):
+    from shopvigil.sources import ACCESS_LINES_SCHEMA
+    rng = random.Random(seed)
+    lines = []
+    for _ in range(800):
+        fields = ["10.0.0.1", rng.choice(["-", "7"]), "-", rng.choice(DATES), "+0000",
+                  rng.choice(["GET", "POST"]), rng.choice(["/a", "/A?q=1", "/%E6"])]
+        fields += [""] * rng.choice([0, 0, 1]) + ["200"] * rng.choice([0, 1])
+        if rng.random() < 0.2:
+            del fields[rng.randrange(len(fields))]
+        line = " ".join(rng.choice(PADDING[:6]) + f if rng.random() < 0.2 else f for f in fields)
+        lines.append(line + rng.choice(["", "\r", " "]))
+    raw = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], ACCESS_LINES_SCHEMA)
+    parsed = ingest.access_table(raw).select(
+        "line_no", "ip", "user_id", F.unix_seconds("ts").alias("secs"), "method", "url")
+    got = {r["line_no"]: (r["ip"], r["user_id"], float(r["secs"]), r["method"], r["url"])
+           for r in parsed.collect()}
+    want = {i: m for i, m in enumerate(map(access_model, lines)) if m is not None}
+    assert got == want
+    assert len(want) > 50
