@@ -117,3 +117,42 @@ def test_access_parser_matches_rules(spark, seed):
     want = {i: m for i, m in enumerate(map(access_model, lines)) if m is not None}
     assert got == want
     assert len(want) > 50
+
+
+def received_model(line: str, fields: int):
+    parts = line.split(",")
+    if len(parts) < fields:
+        return None
+    f = [_field(p) for p in parts[:fields]]
+    first, secs = _int(f[0], 64), _int(f[-1], 64)
+    if first is None or secs is None or not -62135596800 <= secs <= 253402300799:
+        return None
+    return (first, *f[1:-1], secs)
+
+
+@pytest.mark.parametrize("table,fields", [("login", 4), ("order", 3)])
+def test_received_line_parsers_match_rules(spark, table, fields):
+    from shopvigil.sources import LOGIN_LINES_SCHEMA
+    rng = random.Random(fields)
+    words = ["fail", "FAIL", '"fail"', "success", "create", "pay", "Pay", "10.0.0.1", ""]
+    lines = []
+    for _ in range(1000):
+        parts = [rng.choice(GOOD) if rng.random() < 0.8 else rng.choice(PIECES)]
+        parts += [rng.choice(words) for _ in range(fields - 2)]
+        parts += [rng.choice(GOOD) if rng.random() < 0.8 else rng.choice(PIECES)]
+        parts += ["x"] * rng.choice([0, 0, 1])
+        if rng.random() < 0.1:
+            parts.pop()
+        lines.append(",".join(rng.choice(PADDING) + p + rng.choice(PADDING) for p in parts))
+    raw = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), line) for i, line in enumerate(lines)],
+                                LOGIN_LINES_SCHEMA)
+    if table == "login":
+        typed = ingest.login_table(raw).select("recv_seq", "user_id", "ip", "event_type",
+                                               F.unix_seconds("ts").alias("secs"))
+    else:
+        typed = ingest.order_table(raw).select("recv_seq", "order_id", "event_type",
+                                               F.unix_seconds("ts").alias("secs"))
+    got = {r[0]: tuple(r[1:]) for r in typed.collect()}
+    want = {i: m for i, m in enumerate(received_model(line, fields) for line in lines) if m is not None}
+    assert got == want
+    assert len(want) > 100
