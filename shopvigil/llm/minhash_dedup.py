@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ TREES, DEPTH = 12, 10
 #: Values that candidates share at least, and neighbours on one side in an order.
 MIN_PREFIX, NEIGHBOURS = 3, 12
 #: One-byte MinHashes in a sketch, and by how much their estimate may fall short.
-SKETCH, SLACK = 128, 0.2
+SKETCH, SLACK = 128, 0.13
+#: Neighbouring rows of an order whose candidates are confirmed together.
+CHUNK_ROWS = 1024
 #: Up to so many ids (8 bytes each) are sent to every executor.
 BROADCAST_IDS = 200_000
 
@@ -107,7 +110,7 @@ def _neighbours(limit: float):
     # One-byte values of different sets also agree by chance, once in 256.
     agreeing = (limit - SLACK) * SKETCH
 
-    def candidates(rows: pa.Table, old: int):
+    def candidates(rows: pa.Table, old: int, chunk: int):
         n = rows.num_rows
         ids = rows["id"].to_numpy()
         values = np.frombuffer(b"".join(rows["values"].to_pylist()), ">u4").reshape(n, DEPTH)
@@ -124,18 +127,18 @@ def _neighbours(limit: float):
             i, alike = i[alike >= agreeing], alike[alike >= agreeing]
             x, y = ids[i], ids[i + step]
             yield pa.RecordBatch.from_pydict({
-                "a": np.maximum(x, y), "b": np.minimum(x, y), "alike": alike.astype(np.int32)})
+                "a": np.maximum(x, y), "b": np.minimum(x, y), "alike": alike.astype(np.int32),
+                "chunk": np.full(len(i), chunk)})
 
     def rows(batches):
-        last = None
+        last, chunk = None, TaskContext.get().partitionId() << 32
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            old = 0
-            if last is not None:
-                old, table = last.num_rows, pa.concat_tables([last, table])
-            if table.num_rows:
-                yield from candidates(table, old)
-                last = table.slice(max(0, table.num_rows - NEIGHBOURS))
+            for at in range(0, batch.num_rows, CHUNK_ROWS):
+                table, old = pa.Table.from_batches([batch.slice(at, CHUNK_ROWS)]), 0
+                if last is not None:
+                    old, table = last.num_rows, pa.concat_tables([last, table])
+                yield from candidates(table, old, chunk)
+                last, chunk = table.slice(max(0, table.num_rows - NEIGHBOURS)), chunk + 1
 
     return rows
 
@@ -152,22 +155,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 yield pa.RecordBatch.from_pydict(
                     {"id": part["id"], "shingles": [s.tobytes() for s in found]})
 
-    def similar(batches):
-        for batch in batches:
-            good = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    known = docs.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
-    known = known.mapInArrow(sets, "id long, shingles binary")
-    return (pairs.select("a", "b")
-            .join(known.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(known.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(similar, "a long, b long"))
+    def similar(key, pairs, known):
+        sets = {i: np.frombuffer(s.as_buffer(), np.uint64)
+                for i, s in zip(known["id"].to_pylist(), known["shingles"], strict=True)}
+        good = []
+        for a, b in zip(*[pairs[c].to_pylist() for c in "ab"], strict=True):
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            good.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+        return pairs.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    # A chunk gets each set once, however many of its pairs ask for it.
+    ends = pairs.select("chunk", F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = ends.select("id").distinct()
+    known = (docs.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+             .mapInArrow(sets, "id long, shingles binary").join(ends, "id"))
+    return (pairs.select("chunk", "a", "b").groupBy("chunk").cogroup(known.groupBy("chunk"))
+            .applyInArrow(similar, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -185,7 +188,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     null id has no links, a null component and isn't kept.
 
     Every link returned is exact.  A pair at the limit of 0.85 is missed if
-    none of the trees shows it: about once in 80,000.
+    none of the trees shows it or its sketch is far off: about once in 30,000.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = checkpointed(docs.mapInArrow(
@@ -198,10 +201,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .repartitionByRange("tree", "values", "id")
               .sortWithinPartitions("tree", "values", "id"))
     candidates = checkpointed(
-        forest.mapInArrow(_neighbours(percent / 100), "a long, b long, alike int").distinct())
+        forest.mapInArrow(_neighbours(percent / 100), "a long, b long, alike int, chunk long")
+        .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.min("chunk").alias("chunk")))
 
-    likeliest = (candidates.groupBy("a").agg(F.max(F.struct("alike", (-F.col("b")).alias("b"))).alias("m"))
-                 .select("a", (-F.col("m.b")).alias("b")))
+    likeliest = (candidates.groupBy("a").agg(F.max(F.struct(
+        "alike", (-F.col("b")).alias("b"), "chunk")).alias("m"))
+        .select("a", (-F.col("m.b")).alias("b"), "m.chunk"))
     links = checkpointed(_confirmed(likeliest, docs, shingle_words, percent, few=False))
     groups = connected_components(links)
     for end in "ab":
@@ -209,8 +214,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                                     F.col("component_id").alias(f"group_{end}")),
                                       end, "left")
                       .withColumn(f"group_{end}", F.coalesce(f"group_{end}", end)))
-    apart = checkpointed(candidates.where("group_a <> group_b").select("a", "b"))
-    apart = apart.join(likeliest, ["a", "b"], "left_anti")
+    apart = checkpointed(candidates.where("group_a <> group_b").select("a", "b", "chunk"))
     n_apart = apart.count()
     if n_apart:
         more = _confirmed(apart, docs, shingle_words, percent, few=2 * n_apart <= BROADCAST_IDS)
