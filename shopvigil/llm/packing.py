@@ -10,7 +10,9 @@ divided into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 #: Mean number of documents in a group.
 GROUP_DOCUMENTS = 1000
 #: Words whose ids a task remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
+#: Stands between words that are encoded together; words that hold it are encoded alone.
+_MARK = "0"
 
 
 class RoomTree:
@@ -106,25 +110,39 @@ class _Encoder:
     """Token ids of texts; known words are looked up if the tokenizer treats each alone."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        a, b, both = self._ids(["a", "b", "a \n\t b"])
-        self._by_word = a + b == both
+        a, b, both, mark = self._ids(["a", "b", f"a \n\t b {_MARK} a", _MARK])
+        self._by_word = len(mark) == 1 and both == a + b + mark + a
+        self._mark = mark[0]
         self._known: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes()
-                for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, a thousand at a time with a mark between them."""
+        alone = [word for word in words if _MARK.encode() in word]
+        joined = [word for word in words if _MARK.encode() not in word]
+        for at in range(0, len(joined), 1000):
+            some = joined[at:at + 1000]
+            ids = np.array(self._ids([f" {_MARK} ".join(map(bytes.decode, some))])[0], self.dtype)
+            ends = [-1, *np.flatnonzero(ids == self._mark).tolist(), len(ids)]
+            raw, size = ids.tobytes(), self.dtype.itemsize
+            self._known.update(zip(some, [raw[(a + 1) * size:b * size] for a, b in pairwise(ends)],
+                                   strict=True))
+        found = self._ids([word.decode() for word in alone])
+        self._known.update(zip(alone, [np.array(x, self.dtype).tobytes() for x in found], strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
-            return self._ids(texts)
+            return [np.array(x, self.dtype).tobytes() for x in self._ids(texts)]
         split = [text.encode().split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._ids([word.decode() for word in new]), strict=True))
+        self._learn(list(set().union(*split).difference(self._known)))
         found = [b"".join(map(self._known.__getitem__, words)) for words in split]
         if len(self._known) > REMEMBERED:
             self._known.clear()

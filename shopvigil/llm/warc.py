@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 MIN_REVISIT_BYTES = 1000
 
 _VERSION = "WARC/1.1\r\n"
-_BETWEEN = "\r\n\r\n" + _VERSION
+#: Parts an archive into records; the rest of the line is the minor version.
+_START = "WARC/1."
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD = ("record_id string, record_type string, concurrent_to string, target_uri string, "
@@ -155,7 +156,6 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     length that they declare.  With ``payloads=False`` that column is null.  A
     record that is cut short or longer than it declares raises an error.
     """
-    between = _BETWEEN.encode()
     schema = pa.schema([
         *[(c, pa.string()) for c in ("record_id", "record_type", "concurrent_to", "target_uri", "date",
                                      "refers_to", "payload_digest")],
@@ -168,13 +168,15 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
             found = []
             for stretch in batch["value"].to_pylist():
                 if head is None:
-                    top, _, body = stretch.removeprefix(_VERSION.encode()).partition(b"\r\n\r\n")
-                    head, block = top.decode(errors="replace"), bytearray(body)
+                    if not stretch:
+                        continue  # before the first record of a file
+                    top, _, body = stretch.partition(b"\r\n\r\n")
+                    head, block = top.partition(b"\r\n")[2].decode(errors="replace"), bytearray(body)
                     need = int(_fields(head)["content-length"])
-                else:  # the payload itself held what stands between two records
-                    block += between + stretch
+                else:  # the payload itself looks like the start of a record
+                    block += _START.encode() + stretch
                 if len(block) >= need:
-                    if bytes(block[need:]) not in (b"", b"\r\n\r\n"):
+                    if block[need:] != b"\r\n\r\n":
                         raise ValueError(f"record is longer than it declares: {head}")
                     found.append(_parsed(head, bytes(block[:need])))
                     if not payloads:
@@ -184,7 +186,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         if head is not None:
             raise ValueError(f"record is cut short: {head}")
 
-    return (spark.read.option("lineSep", _BETWEEN).option("pathGlobFilter", "*.gz").text(path)
+    return (spark.read.option("lineSep", _START).option("pathGlobFilter", "*.gz").text(path)
             .select(F.col("value").cast("binary").alias("value")).mapInArrow(rows, _RECORD))
 
 
