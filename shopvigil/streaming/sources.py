@@ -9,13 +9,13 @@ from shopvigil.sources.tables import SCHEMAS
 
 def stream_raw(spark: SparkSession, folder: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<folder>/<name>*.parquet`` as a stream of raw rows.
+    """Files ``<folder>/<name>*.parquet``, or the part files in folders of
+    such names, as a stream of raw rows.
 
     New files are picked up in arrival order; ``max_files_per_trigger``
     bounds the size of one micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")

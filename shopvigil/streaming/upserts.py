@@ -37,8 +37,7 @@ ITEM_COUNTS_SCHEMA = T.StructType([
 
 
 def start_item_counts(raw_stream: DataFrame, root: str, size: str = "1 hour",
-                      slide: str = "5 minutes", trigger: dict | None = None,
-                      dedup_delay: str = "1 hour", compact_every: int = 20) -> StreamingQuery:
+                      slide: str = "5 minutes", trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Merge per-window item view counts into the table under ``root``.
 
     Every ``compact_every`` batches the table so far is written as a
@@ -53,7 +52,7 @@ def start_item_counts(raw_stream: DataFrame, root: str, size: str = "1 hour",
         if compact_every and batch_id % compact_every == compact_every - 1:
             write_batch(read_item_counts(spark, root, upto=batch_id), f"{root}/snapshots", batch_id)
 
-    writer = (dedup_records(raw_stream, dedup_delay).writeStream.foreachBatch(each_batch)
+    writer = (dedup_records(raw_stream).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
     if trigger:
         writer = writer.trigger(**trigger)

@@ -19,7 +19,9 @@ from shopvigil.plans.reference_sql import reference_sql
 from shopvigil.streaming.detectors import (
     login_bursts_detector, login_pairs_detector, order_status_detector,
 )
-from shopvigil.streaming.ingest import PARSERS, start_ingest, typed_schema
+from shopvigil.streaming.ingest import (
+    PARSERS, ingest_until_caught_up, start_ingest, typed_schema,
+)
 from shopvigil.streaming.batches import read_batches
 from shopvigil.streaming.sources import stream_raw
 from tests.conftest import data_dir, duck
@@ -202,3 +204,37 @@ def test_detector_random_cuts(spark, tmp_path, seed, name, table, make, columns)
     detector.finish(spark, root)
     got = detector.results(spark, root).select(*columns)
     assert_same_rows(got, duck(TABLE_SET).execute(reference_sql(name)).df())
+
+
+def test_stream_reads_folder_of_part_files(spark, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_dir(TABLE_SET), "login_lines.parquet"))
+    raw.repartition(3).write.parquet(str(tmp_path / "login_lines.parquet"))
+    got = ingest_until_caught_up(spark, str(tmp_path), "login_lines")
+    want = duck(TABLE_SET).execute(reference_sql("login_ingest")).df()
+    assert_same_rows(got, want)
+
+
+def test_behavior_ingest_keeps_records_of_partitions_read_one_by_one(spark, tmp_path):
+    """Whole topic partitions arrive one after another, then the first one again."""
+    raw = pq.read_table(os.path.join(data_dir(TABLE_SET), "behavior_topic.parquet")).to_pandas()
+    parts = [part for _, part in raw.groupby("kafka_partition")]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, part in enumerate([*parts, parts[0]]):
+        path = folder / f"behavior_topic-{i}.parquet"
+        part.to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (time.time() - 1000 + 10 * i,) * 2)
+    query = start_ingest(stream_raw(spark, str(folder), "behavior_topic", 1), "behavior_topic",
+                         str(tmp_path / "out"), str(tmp_path / "quarantine"),
+                         str(tmp_path / "checkpoint"), {"availableNow": True})
+    query.awaitTermination()
+    got = read_batches(spark, str(tmp_path / "out"), typed_schema(spark, "behavior_topic"),
+                       PARSERS["behavior_topic"][2])
+    want = duck(TABLE_SET).execute(reference_sql("behavior_ingest")).df()
+    assert_same_rows(got, want)
+
+
+def test_broken_state_is_an_error(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_batches(spark, str(tmp_path), typed_schema(spark, "login_lines")).count()
