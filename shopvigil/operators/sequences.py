@@ -6,13 +6,14 @@ arrival number that breaks ties within the same second.
 
 Skew.  A single key (an attacked account, a crawler) may hold a large share of
 all events, so no operator here puts a whole key into one task.  A key's
-history is cut into time buckets (one hour by default) and the windows run per
+history is cut into time buckets (five minutes by default) and the windows run per
 ``(key, bucket)``.  What crosses a bucket boundary is handled exactly:
 
 * next-event lookups (pairs, followed-by) use a per-bucket summary -- one row
   per key and bucket -- that is ranked per key to find the first event of a
   later bucket; a hot key contributes one summary row per bucket, not per
-  event;
+  event.  Events are shuffled once, as whole structs, so the window and the
+  summary read the same shuffle and the input is scanned once;
 * bursts look back and ahead by at most one horizon, so the few events within
   one horizon of a boundary are copied into the neighbouring bucket as
   context rows.
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from shopvigil.operators.durations import to_micros
 
-DEFAULT_BUCKET = "1 hour"
+DEFAULT_BUCKET = "5 minutes"
 
 
 def _bucket_of(t_us: Column, bucket_us: int) -> Column:
@@ -58,6 +59,14 @@ def _event_struct(ts: str, seq: str, payload: Sequence[str], flags: Sequence[str
     return F.struct(*[F.col(f) for f in dict.fromkeys(fields)])
 
 
+def _by_bucket(ev: DataFrame, keys: Sequence[str], event: Column) -> DataFrame:
+    """Events as structs ``_e``, partitioned by key and bucket.
+
+    Both users of the result need the same columns, so Spark reuses the shuffle.
+    """
+    return ev.select(*keys, "_bucket", event.alias("_e")).repartition(*keys, "_bucket")
+
+
 def consecutive_pairs(events: DataFrame, keys: Sequence[str], first: Column, second: Column,
                       within: str | int, ts: str = "ts", seq: str = "seq",
                       payload: Sequence[str] = (), bucket: str | int = DEFAULT_BUCKET) -> DataFrame:
@@ -70,14 +79,14 @@ def consecutive_pairs(events: DataFrame, keys: Sequence[str], first: Column, sec
     """
     within_us, bucket_us = to_micros(within), to_micros(bucket)
     ev = _prepare(events, keys, ts, seq, {"_a": first, "_b": second}, payload, bucket_us)
-    e = _event_struct(ts, seq, payload, ["_a", "_b"])
-    local = Window.partitionBy(*keys, "_bucket").orderBy("_t", seq)
-    ev = ev.withColumn("_e", e).withColumn("_next", F.lead("_e").over(local))
+    ev = _by_bucket(ev, keys, _event_struct(ts, seq, payload, ["_a", "_b"]))
+    local = Window.partitionBy(*keys, "_bucket").orderBy("_e")
+    paired = ev.withColumn("_next", F.lead("_e").over(local))
 
     def is_pair(a: Column, b: Column) -> Column:
         return a["_a"] & b["_b"] & ((b["_t"] - a["_t"]) < F.lit(within_us))
 
-    inside = ev.where(is_pair(F.col("_e"), F.col("_next"))).select(
+    inside = paired.where(is_pair(F.col("_e"), F.col("_next"))).select(
         *keys, F.col("_e").alias("first"), F.col("_next").alias("second"))
     # The last event of a bucket pairs with the first event of the key's next
     # non-empty bucket: one summary row per key and bucket.
@@ -101,18 +110,18 @@ def followed_by(events: DataFrame, keys: Sequence[str], start: Column, end: Colu
     """
     bucket_us = to_micros(bucket)
     ev = _prepare(events, keys, ts, seq, {"_s": start, "_x": end}, payload, bucket_us)
-    e = _event_struct(ts, seq, payload, [])
-    ev = ev.withColumn("_e", e)
+    ev = _by_bucket(ev, keys, _event_struct(ts, seq, payload, ["_s", "_x"]))
     later_first = Window.partitionBy(*keys, "_bucket").orderBy(
-        F.col("_t").desc(), F.col(seq).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_next_local", F.min(F.when(F.col("_x"), F.col("_e"))).over(later_first))
+        F.col("_e._t").desc(), F.col(f"_e.{seq}").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_end = F.min(F.when(F.col("_e._x"), F.col("_e")))
+    matched = ev.withColumn("_next_local", first_end.over(later_first))
     # First end of every later bucket of the key, from one summary row per
     # key and bucket.
-    heads = ev.groupBy(*keys, "_bucket").agg(F.min(F.when(F.col("_x"), F.col("_e"))).alias("_head"))
+    heads = ev.groupBy(*keys, "_bucket").agg(first_end.alias("_head"))
     later_buckets = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = heads.withColumn("_carry", F.min("_head").over(later_buckets)).drop("_head")
-    starts = ev.where(F.col("_s")).select(*keys, "_bucket", "_e", "_next_local")
+    starts = matched.where(F.col("_e._s")).select(*keys, "_bucket", "_e", "_next_local")
     joined = starts.join(carry, [*keys, "_bucket"], "left")
     return joined.select(*keys, F.col("_e").alias("start"),
                          F.coalesce(F.col("_next_local"), F.col("_carry")).alias("next"))

@@ -89,17 +89,29 @@ def window_expand(events: DataFrame, ts: str = "ts", size: str | int = "1 hour",
             .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
 
-def windows_by_key(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int) -> DataFrame:
-    """Pane rows (``_pane`` in micros) partitioned by ``keys``, each expanded
-    to its windows (``_end``) inside the task.
-
-    Every window of a key is then in the key's task, so per-key window
-    aggregates (sums, distinct values) need no further shuffle, and a value's
-    (window, value) pairs are seen by exactly one task.
+def windows_by_key(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int,
+                   windows: int = 720) -> DataFrame:
+    """Pane rows (``_pane`` in micros) partitioned by ``keys`` and ``_block``, each
+    expanded to its windows (``_end``) inside the task.
+
+    A block holds ``windows`` successive window ends, so that a hot key is
+    divided between tasks; panes whose windows lie in two blocks go to both.
+    Aggregates per key, ``_block`` and ``_end`` (sums, distinct values) need no
+    further shuffle.
     """
+    if windows * slide_us < size_us:
+        raise ValueError("a block must be at least as long as a window")
+    block_us = windows * slide_us
+
+    def block(end: Column) -> Column:
+        return ((end - F.pmod(end, F.lit(block_us))) / F.lit(block_us)).cast("bigint")
+
     partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_window = size_us // slide_us
-    return (panes.repartition(partitions, *keys)
+    first, last = F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us)
+    return (panes.withColumn("_block", F.explode(F.array_distinct(F.array(block(first), block(last)))))
+            .repartition(partitions, *keys, "_block")
             .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                     F.lit(per_window).cast("bigint"))))
-            .withColumn("_end", F.col("_pane") + F.col("_i") * F.lit(slide_us)).drop("_i"))
+            .withColumn("_end", F.col("_pane") + F.col("_i") * F.lit(slide_us)).drop("_i")
+            .where(block(F.col("_end")) == F.col("_block")))

@@ -124,14 +124,15 @@ def parse_behavior(raw: DataFrame) -> DataFrame:
     return _behavior(raw, None)
 
 
-def parse_access(raw: DataFrame) -> DataFrame:
+def parse_access(raw: DataFrame, well_formed: bool | None = None) -> DataFrame:
     """``ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url ...`` per line.
 
     Split on every single space, so a doubled space shifts the fields and
     makes the line malformed.  Fields 2 and 4 are ignored; ``user_id`` is
     text (``-`` kept); method and url are verbatim after trimming.
+    ``well_formed`` keeps only lines of that verdict.
     """
-    return _access(raw, None)
+    return _access(raw, well_formed)
 
 
 def parse_login(raw: DataFrame) -> DataFrame:

@@ -48,7 +48,13 @@ def hot_items(raw: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5
     if method == "pruned":
         views = behavior_of(raw, behavior, ["item_id", "ts"])
         return sliding_top_n(views, "item_id", size=size, slide=slide, n=n, count_name=count_name)
-    counts = item_window_counts(raw, size, slide, behavior, count_name)
+    return rank_items(behavior_of(raw, behavior, ["item_id", "ts"]), n, size, slide, count_name)
+
+
+def rank_items(events: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes",
+               count_name: str = "view_count") -> DataFrame:
+    """Top ``n`` items by typed ``events`` per sliding window."""
+    counts = window_counts(events, ["item_id"], size=size, slide=slide, count_name=count_name)
     return windowed_top_n(counts, "item_id", count_name, n)
 
 

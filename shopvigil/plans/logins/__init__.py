@@ -44,7 +44,12 @@ def fail_bursts(events: DataFrame, key: str = "user_id", horizon: str = "2 secon
 
 def login_fail_bursts(raw: DataFrame, horizon: str = "2 seconds", min_count: int = 2) -> DataFrame:
     """One warning per reported burst of a user's failed sign-ins."""
-    bursts = fail_bursts(login_table(raw), "user_id", horizon, min_count)
+    return burst_warnings(login_table(raw), horizon, min_count)
+
+
+def burst_warnings(events: DataFrame, horizon: str = "2 seconds", min_count: int = 2) -> DataFrame:
+    """The burst warnings of typed sign-in ``events``."""
+    bursts = fail_bursts(events, "user_id", horizon, min_count)
     return bursts.select("user_id", F.col("first_ts").alias("first_fail_ts"),
                          F.col("last_ts").alias("last_fail_ts"), "fail_count",
                          burst_message(F.col("fail_count")).alias("message"))
@@ -66,7 +71,12 @@ def fail_pairs(events: DataFrame, key: str, within: str = "2 seconds") -> DataFr
 
 def login_fail_pairs(raw: DataFrame, within: str = "2 seconds") -> DataFrame:
     """Every failure directly followed by another failure of the user within 2 s."""
-    pairs = fail_pairs(login_table(raw), "user_id", within)
+    return pair_warnings(login_table(raw), within)
+
+
+def pair_warnings(events: DataFrame, within: str = "2 seconds") -> DataFrame:
+    """The pair warnings of typed sign-in ``events``."""
+    pairs = fail_pairs(events, "user_id", within)
     return pairs.select("user_id", F.col("first.recv_seq").alias("first_seq"),
                         F.col("second.recv_seq").alias("second_seq"),
                         F.col("first.ts").alias("first_fail_ts"),

@@ -16,14 +16,18 @@ from shopvigil.operators.sketches import approx_window_top_n
 from shopvigil.operators.topn import sliding_top_n
 from shopvigil.operators.durations import to_micros
 from shopvigil.operators.windows import window_counts, windows_by_key
-from shopvigil.plans.ingest import access_table
+from shopvigil.plans.ingest import parse_access
+
+
+def _hits(raw: DataFrame, *columns: str) -> DataFrame:
+    """Time and ``columns`` of each well-formed line; lines need no file or number."""
+    return parse_access(raw, well_formed=True).select(*columns, "ts")
 
 
 def url_window_counts(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds",
                       key: str = "url", count_name: str = "hit_count") -> DataFrame:
     """Hits of every key (url by default) in every sliding window."""
-    hits = access_table(raw).select(key, "ts")
-    return window_counts(hits, [key], size=size, slide=slide, count_name=count_name)
+    return window_counts(_hits(raw, key), [key], size=size, slide=slide, count_name=count_name)
 
 
 def hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
@@ -33,9 +37,14 @@ def hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5
     ``method="pruned"`` counts only keys that can reach a window's top ``n``.
     """
     if method == "pruned":
-        hits = access_table(raw).select(key, "ts")
-        return sliding_top_n(hits, key, size=size, slide=slide, n=n, count_name="hit_count")
-    counts = url_window_counts(raw, size, slide, key)
+        return sliding_top_n(_hits(raw, key), key, size=size, slide=slide, n=n, count_name="hit_count")
+    return rank_hits(_hits(raw, key), n, size, slide, key)
+
+
+def rank_hits(hits: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
+              key: str = "url") -> DataFrame:
+    """Top ``n`` keys by typed ``hits`` per sliding window."""
+    counts = window_counts(hits, [key], size=size, slide=slide, count_name="hit_count")
     return windowed_top_n(counts, key, "hit_count", n)
 
 
@@ -56,16 +65,16 @@ def busy_ips(raw: DataFrame, threshold: int = 30, size: str = "1 minute",
              slide: str = "5 seconds") -> DataFrame:
     """Addresses with at least ``threshold`` hits in a window, with distinct URLs.
 
-    Hits are counted per pane, address and URL, partitioned by address and
-    expanded into windows inside the task, so both the hit count and the
+    Hits are counted per pane, address and URL, partitioned by address and hour
+    and expanded into windows inside the task, so both the hit count and the
     distinct URLs of an address's window are computed where its panes live.
     """
     size_us, slide_us = to_micros(size), to_micros(slide)
-    hits = access_table(raw).select("ip", "url", "ts")
+    hits = _hits(raw, "ip", "url")
     micros = F.unix_micros("ts")
     panes = hits.groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"), "ip", "url").agg(
         F.count(F.lit(1)).alias("_n"))
-    per_ip = windows_by_key(panes, ["ip"], size_us, slide_us).groupBy("ip", "_end").agg(
+    per_ip = windows_by_key(panes, ["ip"], size_us, slide_us).groupBy("ip", "_block", "_end").agg(
         F.sum("_n").alias("hit_count"), F.count_distinct("url").alias("distinct_urls"))
     return per_ip.where(F.col("hit_count") >= threshold).select(
         F.timestamp_micros("_end").alias("window_end"), "ip", "hit_count", "distinct_urls")
@@ -74,35 +83,25 @@ def busy_ips(raw: DataFrame, threshold: int = 30, size: str = "1 minute",
 def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
     """Hits, distinct URLs and distinct addresses per window, all exact.
 
-    One pane-level aggregate ``(pane, url, ip) -> hits`` feeds two branches
-    (Spark reuses its shuffle): hits per pane expanded into windows, and the
-    pane's distinct URLs and addresses, tagged by kind, partitioned by value
-    and expanded inside the task, so each (window, value) pair is seen by one
-    task and per-task distinct counts add up exactly.
+    Every hit counts for three keys: its URL, its address and all traffic.  They
+    are counted per pane, partitioned by key and expanded into windows inside
+    the task, where each window sees a key once; counting keys by kind then
+    gives the distinct values, and the count of all traffic the hits.
     """
     size_us, slide_us = to_micros(size), to_micros(slide)
     micros = F.unix_micros("ts")
-    panes = (access_table(raw).groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"),
-                                       "url", "ip").agg(F.count(F.lit(1)).alias("_n")))
-    per_window = size_us // slide_us
-    hits = (panes.groupBy("_pane").agg(F.sum("_n").alias("_n"))
-            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                    F.lit(per_window).cast("bigint"))))
-            .groupBy((F.col("_pane") + F.col("_i") * F.lit(slide_us)).alias("_end"))
-            .agg(F.sum("_n").alias("hits")))
-    values = (panes.select("_pane", F.lit("url").alias("_kind"), F.col("url").alias("_value"))
-              .unionByName(panes.select("_pane", F.lit("ip").alias("_kind"), F.col("ip").alias("_value")))
-              .distinct())
-    per_task = (windows_by_key(values, ["_kind", "_value"], size_us, slide_us)
-                .groupBy(F.spark_partition_id().alias("_task"), "_end", "_kind")
-                .agg(F.count_distinct("_value").alias("_d")))
-    distinct = per_task.groupBy("_end").agg(
-        F.sum(F.when(F.col("_kind") == "url", F.col("_d")).otherwise(0)).alias("distinct_urls"),
-        F.sum(F.when(F.col("_kind") == "ip", F.col("_d")).otherwise(0)).alias("distinct_ips"))
-    joined = hits.join(distinct, "_end")
-    return joined.select(F.timestamp_micros("_end").alias("window_end"), "hits",
-                         F.col("distinct_urls").cast("bigint").alias("distinct_urls"),
-                         F.col("distinct_ips").cast("bigint").alias("distinct_ips"))
+    keys = F.array(*[F.struct(F.lit(kind).alias("_kind"), value.alias("_value")) for kind, value in
+                     (("url", F.col("url")), ("ip", F.col("ip")), ("all", F.lit("")))])
+    panes = (_hits(raw, "url", "ip")
+             .select((micros - F.pmod(micros, F.lit(slide_us))).alias("_pane"), F.inline(keys))
+             .groupBy("_pane", "_kind", "_value").agg(F.count(F.lit(1)).alias("_n")))
+    per_key = (windows_by_key(panes, ["_kind", "_value"], size_us, slide_us)
+               .groupBy("_kind", "_value", "_block", "_end").agg(F.sum("_n").alias("_n")))
+    return per_key.groupBy("_end").agg(
+        F.sum(F.when(F.col("_kind") == "all", F.col("_n"))).alias("hits"),
+        F.count_if(F.col("_kind") == "url").alias("distinct_urls"),
+        F.count_if(F.col("_kind") == "ip").alias("distinct_ips")).select(
+            F.timestamp_micros("_end").alias("window_end"), "hits", "distinct_urls", "distinct_ips")
 
 
 def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
@@ -112,5 +111,4 @@ def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
     Each estimate is at least the exact count and exceeds it by at most
     ``error`` times the window's hits (mergeable frequent-items summary).
     """
-    hits = access_table(raw).select("url", "ts")
-    return approx_window_top_n(hits, "url", size=size, slide=slide, n=n, error=error)
+    return approx_window_top_n(_hits(raw, "url"), "url", size=size, slide=slide, n=n, error=error)

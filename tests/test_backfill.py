@@ -1,27 +1,33 @@
-"""Backfilling a span rewrites that span's days and nothing else."""
+"""Backfilling one day gives the rows of a full backfill, and touches no other day."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from shopvigil.plans.backfill import backfill
 from tests.conftest import data_dir
 
+DAY = dt.date(2026, 3, 4)
 
-def _per_day(spark, path):
-    return {(str(r["day"])): r["count"] for r in spark.read.parquet(path).groupBy("day").count().collect()}
 
+def _rows(spark, path):
+    return Counter(tuple(map(str, row)) for row in spark.read.parquet(path).collect())
 
-def test_span_backfill_leaves_other_days(spark, tmp_path):
-    out = str(tmp_path / "out")
-    base = data_dir("sf0.001")
-    full = {(r["table_name"], str(r["day"])): r["rows"] for r in backfill(spark, base, out).collect()}
-    before = {name: _per_day(spark, f"{out}/{name}") for name in ("hot_items", "order_pay_status")}
-    span = backfill(spark, base, out, dt.datetime(2026, 3, 4), dt.datetime(2026, 3, 5)).collect()
-    assert span and all(str(r["day"]) == "2026-03-04" for r in span)
-    after = {name: _per_day(spark, f"{out}/{name}") for name in ("hot_items", "order_pay_status")}
-    for name in before:
-        for day, rows in before[name].items():
-            if day != "2026-03-04":
-                assert after[name][day] == rows, (name, day)
-    assert full[("order_pay_status", "2026-03-04")] >= after["order_pay_status"]["2026-03-04"]
+
+def test_day_written_alone_equals_the_full_run(spark, tmp_path):
+    base, full, alone = data_dir("sf0.001"), str(tmp_path / "full"), str(tmp_path / "alone")
+    names = {row["table_name"] for row in backfill(spark, base, full).collect()}
+    assert len(names) == 10
+    stored = {name: _rows(spark, f"{full}/{name}") for name in names}
+
+    span = (DAY, DAY + dt.timedelta(days=1))
+    summary = backfill(spark, base, alone, *span).collect()
+    assert {row["day"] for row in summary} <= {DAY, None}
+    for name in names:
+        of_day = Counter({row: n for row, n in stored[name].items() if row[-1] in (str(DAY), "None")})
+        assert of_day and _rows(spark, f"{alone}/{name}") == of_day, name
+
+    backfill(spark, base, full, *span)
+    for name in names:
+        assert _rows(spark, f"{full}/{name}") == stored[name], name
