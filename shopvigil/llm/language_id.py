@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 #: Labelled texts per language from which n-grams are counted, at most.
 TRAINING_TEXTS = 1500
+#: Equal parts in which they are chosen, so that tasks can drop the rest before the shuffle.
+TRAINING_PARTS = 10
 #: N-gram lengths, and buckets into which n-grams are hashed.
 GRAMS, BUCKETS = (1, 2, 3, 4), 1 << 16
 #: Log-likelihood that a change of language costs.
@@ -98,14 +100,16 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn languages from up to ``TRAINING_TEXTS`` whole labelled texts of each.
 
-    The texts of a language are chosen by their hash.  The driver gets one
-    number per language and n-gram bucket, whatever the size of the input.
+    The texts of a language are chosen by their hash, an equal number from each
+    of ``TRAINING_PARTS`` parts.  The driver gets one number per language and
+    n-gram bucket, whatever the size of the input.
     """
+    number = F.xxhash64("text")
     chosen = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .where("lang is not null and text is not null")
               .withColumn("place", F.row_number().over(
-                  Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
-              .where(F.col("place") <= TRAINING_TEXTS).select("lang", "text"))
+                  Window.partitionBy("lang", F.pmod(number, F.lit(TRAINING_PARTS))).orderBy(number)))
+              .where(F.col("place") <= TRAINING_TEXTS // TRAINING_PARTS).select("lang", "text"))
 
     def count(batches):
         for batch in batches:
