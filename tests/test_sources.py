@@ -60,3 +60,13 @@ def test_labelled_warnings_by_day(spark, tmp_path):
     logins.write_warnings(logins.login_fail_pairs(raw), out)
     rows = spark.read.parquet(out).collect()
     assert [(r["label"], str(r["day"]), r["first_seq"]) for r in rows] == [("warning", "2026-03-02", 1)]
+
+
+def test_urls_are_ranked_straight_from_text_files(spark, tmp_path):
+    """Made-up log lines; a carriage return doesn't end a line, and empty lines are skipped."""
+    line = "10.0.0.1 - - 17/05/2026:10:05:0{} +0000 GET {}\n"
+    (tmp_path / "a.log").write_text(line.format(1, "/x") + line.format(1, "/y").replace("-", "-\r", 1), newline="")
+    (tmp_path / "b.log").write_text(line.format(2, "/x") + "\n" + line.format(3, "/z"), newline="")
+    ranked = traffic.hot_urls(read_log_lines(spark, str(tmp_path)), size="1 minute", slide="1 minute")
+    rows = [(r["rank"], r["url"], r["hit_count"]) for r in ranked.orderBy("rank").collect()]
+    assert rows == [(1, "/x", 2), (2, "/y", 1), (3, "/z", 1)]
