@@ -68,14 +68,16 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
              .select("id", digest.alias("digest")))
     original = (large.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
-    revisits = large.join(original, "digest").where("id <> original").distinct()
+    revisits = (large.join(original, "digest").where("id <> original")
+                .select(F.col("id").cast("string").alias("key"), "digest", "original").distinct())
 
     # Rows without an id are told apart, and dealt out, by what they hold.
     pages = pages.withColumn("digest", digest).withColumn(
         "key", F.coalesce(F.col("id").cast("string"), F.concat_ws("/", F.lit("none"), "url", "digest")))
-    number = F.row_number().over(Window.partitionBy("key").orderBy("digest", "url"))
-    pages = (pages.withColumn("capture", F.concat("key", F.lit("#"), number.cast("string")))
-             .join(revisits.select("id", "digest", "original"), ["id", "digest"], "left"))
+    # Numbering and join share their keys, so that whole pages are shuffled once.
+    number = F.row_number().over(Window.partitionBy("key", "digest").orderBy("url"))
+    pages = (pages.withColumn("capture", F.concat_ws("#", "key", "digest", number.cast("string")))
+             .join(revisits, ["key", "digest"], "left"))
 
     url = F.col("url")
     for code in (*range(33), 127):
@@ -98,7 +100,7 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
                  "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
                  "WARC-Profile": F.when(revisit, _IDENTICAL),
                  "WARC-Refers-To": F.when(revisit, _record_id(
-                     F.concat(F.col("original").cast("string"), F.lit("#1")), "response")),
+                     F.concat_ws("#", F.col("original").cast("string"), "digest", F.lit("1")), "response")),
                  "Content-Type": "application/http;msgtype=response"},
                 F.when(revisit, http).otherwise(F.concat(http, "payload"))),
         _record("metadata", {"WARC-Record-ID": _record_id(F.col("capture"), "metadata"), **with_ids, **about,
