@@ -6,8 +6,9 @@ of their Jaccard similarity, so near duplicates share long prefixes and stand
 next to each other.  Every document takes the neighbours that share at least
 ``MIN_PREFIX`` values with it as candidates, those with the longest common
 prefix first.  How deep that reaches follows from the region: where few
-documents share a prefix, all of them are candidates; in a crowd, the nearest
-ones agree on many more values.
+documents share a prefix, all of them are candidates.  Documents in a crowd,
+with more of these than neighbours, also meet under their rarest shingles, where
+every similar pair is confirmed or already connected.
 
 Documents with equal shingle sets meet before the forest, as one.  Candidates
 that a compact sketch puts far below the limit are dropped, the rest confirmed
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopvigil.llm.components import checkpointed, connected_components
+from shopvigil.llm.components import checkpointed, connected_components, local_components
 from shopvigil.llm.words import mix, name_words, utf8_texts
 
 #: Sorted orders, and the values that each sorts by.
@@ -39,6 +40,12 @@ SKETCH, SLACK = 128, 0.13
 CHUNK_ROWS = 1024
 #: Up to so many ids (8 bytes each) are sent to every executor.
 BROADCAST_IDS = 200_000
+#: Counters that tell rare shingles from frequent ones.
+COUNTERS = 1 << 20
+#: Documents under one rare shingle that are all compared pair by pair.
+FEW = 24
+#: Documents of each of the two parts that meet in a cell, about, and shingles compared at once.
+CELL_ROWS, COLUMNS = 1000, 4096
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -110,6 +117,11 @@ def _neighbours(limit: float):
     # One-byte values of different sets also agree by chance, once in 256.
     agreeing = (limit - SLACK) * SKETCH
 
+    def crowded(ids: np.ndarray, chunk: int) -> pa.RecordBatch:
+        """Rows that may have more candidates than neighbours, as pairs with themselves."""
+        return pa.RecordBatch.from_pydict({
+            "a": ids, "b": ids, "alike": np.zeros(len(ids), np.int32), "chunk": np.full(len(ids), chunk)})
+
     def candidates(rows: pa.Table, old: int, chunk: int):
         n = rows.num_rows
         ids = rows["id"].to_numpy()
@@ -123,6 +135,8 @@ def _neighbours(limit: float):
                 prefix = np.minimum(prefix[:-1], shared[step - 1:])
             i = np.flatnonzero(prefix >= MIN_PREFIX)
             i = i[i + step >= old]  # rows before that have met already
+            if step == NEIGHBOURS:
+                yield crowded(np.unique(ids[np.concatenate([i, i + step])]), chunk)
             alike = (sketch[i] == sketch[i + step]).sum(1)
             i, alike = i[alike >= agreeing], alike[alike >= agreeing]
             x, y = ids[i], ids[i + step]
@@ -143,9 +157,8 @@ def _neighbours(limit: float):
     return rows
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
-               few: bool) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+def _shingled(shingle_words: int):
+    """The shingle set of each document."""
 
     def sets(batches):
         for batch in batches:
@@ -155,6 +168,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 yield pa.RecordBatch.from_pydict(
                     {"id": part["id"], "shingles": [s.tobytes() for s in found]})
 
+    return sets
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
+               few: bool) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+
     def similar(key, pairs, known):
         sets = {i: np.frombuffer(s.as_buffer(), np.uint64)
                 for i, s in zip(known["id"].to_pylist(), known["shingles"], strict=True)}
@@ -168,11 +188,139 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
     ends = pairs.select("chunk", F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = ends.select("id").distinct()
     known = (docs.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
-             .mapInArrow(sets, "id long, shingles binary").join(ends, "id"))
+             .mapInArrow(_shingled(shingle_words), "id long, shingles binary").join(ends, "id"))
     return (pairs.select("chunk", "a", "b").groupBy("chunk").cogroup(known.groupBy("chunk"))
             .applyInArrow(similar, "a long, b long"))
 
 
+def _rare_shingles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each document, so many that similar ones share one.
+
+    Sets with ``percent`` hundredths in common share one of the first
+    ``size - percent * size / 100 + 1`` in any order that holds for all sets.
+    Shingles are ordered by how often their bucket occurs, then by name.
+    """
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                names = np.concatenate(shingle_sets(utf8_texts(batch.slice(at, 1000)["text"]), shingle_words))
+                total += np.bincount((names % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
+
+    counted = docs.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(often)
+
+    def rarest(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sets = shingle_sets(utf8_texts(part["text"]), shingle_words)
+                first = []
+                for names in sets:
+                    order = np.lexsort((names, sent.value[(names % np.uint64(COUNTERS)).astype(np.int64)]))
+                    first.append(names[order[:len(names) + 1 + -percent * len(names) // 100]])
+                sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                many = np.fromiter(map(len, first), np.int64, len(first))
+                yield pa.RecordBatch.from_pydict({
+                    "id": np.repeat(part["id"].to_numpy(), many), "size": np.repeat(sizes, many),
+                    "shingle": np.concatenate(first).view(np.int64)})
+
+    return docs.mapInArrow(rarest, "id long, size long, shingle long")
+
+
+def _linked(percent: int):
+    """Links that join all similar sets of one cell, each to the first of its group."""
+
+    def links(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["shingles"]]
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        _, column, many = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), many[column] > 1
+        row, column = row[shared], (np.cumsum(many > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            low, high = np.searchsorted(column, [start, start + COLUMNS])
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[row[low:high], column[low:high] - start] = 1
+            both += has @ has.T
+        a, b = np.nonzero(100 * both >= percent * (sizes[:, None] + sizes - both))
+        first = local_components(len(ids), a, b)
+        apart = first != np.arange(len(ids))
+        return pa.table({"a": ids[apart], "b": ids[first[apart]]})
+
+    return links
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the group of each ``id``, which is the id itself if it has no links."""
+    return (rows.join(groups.select("id", F.col("component_id").alias("group")), "id", "left")
+            .withColumn("group", F.coalesce("group", "id")))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links."""
+    if links.isEmpty():
+        return groups
+    return connected_components(
+        groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(links))
+
+
+def _crowd_links(docs: DataFrame, links: DataFrame, groups: DataFrame, shingle_words: int,
+                 percent: int) -> DataFrame:
+    """Links that join all similar documents of ``docs`` that lie in different groups.
+
+    Similar documents meet under a rare shingle.  Where few share one, all of
+    them are compared.  Where many do, each is compared with the one that has
+    most links, as copies often hang on one original; what this leaves apart is
+    compared in full, in cells of a bounded size.
+    """
+    degrees = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id")
+               .agg(F.count("*").alias("degree")))
+    rare = checkpointed(_with_groups(_rare_shingles(docs, shingle_words, percent), groups)
+                        .join(degrees, "id", "left").fillna(0, ["degree"]))
+    mixed = (rare.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+        F.max(F.struct("degree", "id", "size", "group")).alias("hub")).where("low <> high"))
+    lists = checkpointed(rare.join(mixed.select("shingle", "n", "hub"), "shingle"))
+
+    fits = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and x.group <> y.group"
+    few = lists.where(F.col("n") <= FEW).select("shingle", "id", "size", "group")
+    pairs = (few.alias("x").join(few.alias("y"), F.expr(f"x.shingle = y.shingle and x.id > y.id and {fits}"))
+             .select("x.shingle", F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    to_hub = (lists.where(F.col("n") > FEW).select("shingle", F.struct("id", "size", "group").alias("x"),
+                                                  F.col("hub").alias("y")).where(fits)
+              .select("shingle", F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
+    pairs = checkpointed(pairs.union(to_hub).groupBy("a", "b").agg(F.min("shingle").alias("chunk")))
+    n_pairs = pairs.count()
+    pairs = pairs.withColumn("chunk", F.pmod("chunk", F.lit(n_pairs // CHUNK_ROWS + 1)))
+    found = checkpointed(_confirmed(pairs, docs, shingle_words, percent, few=2 * n_pairs <= BROADCAST_IDS))
+
+    many = lists.where(F.col("n") > FEW).select("shingle", "id", "n").distinct()
+    if many.isEmpty():
+        return found
+    many = checkpointed(_with_groups(many, _joined(groups, found)))
+    mixed = many.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    parts = F.ceil(F.col("n") / CELL_ROWS)
+    cells = (many.join(mixed, "shingle", "left_semi")
+             .withColumn("part", F.pmod(F.xxhash64("id"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .select("id", "shingle", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+    if cells.isEmpty():
+        return found
+    sets = (docs.join(cells.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+            .mapInArrow(_shingled(shingle_words), "id long, shingles binary"))
+    return found.union(cells.join(sets, "id").groupBy("shingle", "i", "j")
+                       .applyInArrow(_linked(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by similar word shingles.
@@ -203,6 +351,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     candidates = checkpointed(
         forest.mapInArrow(_neighbours(percent / 100), "a long, b long, alike int, chunk long")
         .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.min("chunk").alias("chunk")))
+    crowded = candidates.where("a = b").select(F.col("a").alias("id"))
+    candidates = candidates.where("a <> b")
 
     likeliest = (candidates.groupBy("a").agg(F.max(F.struct(
         "alike", (-F.col("b")).alias("b"), "chunk")).alias("m"))
@@ -218,7 +368,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     n_apart = apart.count()
     if n_apart:
         more = _confirmed(apart, docs, shingle_words, percent, few=2 * n_apart <= BROADCAST_IDS)
-        groups = connected_components(links.union(more))
+        more = checkpointed(more)
+        links, groups = links.union(more), _joined(groups, more)
+    if not crowded.isEmpty():
+        groups = _joined(groups, checkpointed(_crowd_links(
+            docs.join(crowded, "id", "left_semi"), links, groups, shingle_words, percent)))
 
     same = classes.select("digest", F.col("first.id").alias("first"))
     groups = same.join(groups, F.col("first") == F.col("id"), "left").select(

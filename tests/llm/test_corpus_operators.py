@@ -134,6 +134,22 @@ def test_near_documents(spark):
     assert got == want
 
 
+def _changed(rng: random.Random, words: list[str], n: int) -> list[str]:
+    """``words`` with ``n`` of them replaced, each of which changes three 3-word shingles."""
+    words = list(words)
+    for at in rng.sample([k for k in range(4, 196, 4) if words[k].startswith("w")], n):
+        words[at] = f"x{rng.getrandbits(60)}"
+    return words
+
+
+def test_near_documents_linked_through_one_original(spark):
+    rng, original = random.Random(5), [f"w{k}" for k in range(200)]
+    # The original shares 86 % with each copy; two copies share about 74 %.
+    rows = [(i, " ".join(original if i == 500 else _changed(rng, original, 5))) for i in range(1001)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert len(got) == 1001 and {r.component_id for r in got} == {0}
+
+
 def test_packing(spark):
     sizes = [random.Random(4).randint(1, 3000) for _ in range(200)]
     packed = pack(sizes, 1024)
