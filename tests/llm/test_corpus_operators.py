@@ -150,6 +150,15 @@ def test_near_documents_linked_through_one_original(spark):
     assert len(got) == 1001 and {r.component_id for r in got} == {0}
 
 
+def test_near_documents_among_pages_of_one_template(spark):
+    rng, template = random.Random(6), [f"w{k}" for k in range(200)]
+    # A page shares 89 % with its own copy and at most 83 % with the others.
+    pages = [_changed(rng, template, 6) for _ in range(500)]
+    rows = [(i, " ".join(p)) for i, p in enumerate([*pages, *[_changed(rng, p, 4) for p in pages]])]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 500 for i in range(1000)}
+
+
 def test_packing(spark):
     sizes = [random.Random(4).randint(1, 3000) for _ in range(200)]
     packed = pack(sizes, 1024)
