@@ -151,8 +151,12 @@ def _neighbours(limit: float):
                 table, old = pa.Table.from_batches([batch.slice(at, CHUNK_ROWS)]), 0
                 if last is not None:
                     old, table = last.num_rows, pa.concat_tables([last, table])
+                else:  # their neighbours may lie in the partition before
+                    yield crowded(table["id"].to_numpy()[:NEIGHBOURS], chunk)
                 yield from candidates(table, old, chunk)
                 last, chunk = table.slice(max(0, table.num_rows - NEIGHBOURS)), chunk + 1
+        if last is not None:  # or in the next one
+            yield crowded(last["id"].to_numpy(), chunk)
 
     return rows
 

@@ -159,6 +159,22 @@ def test_near_documents_among_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i % 500 for i in range(1000)}
 
 
+def test_near_documents_in_many_partitions(spark):
+    rng = random.Random(7)
+    page = [f"w{rng.getrandbits(60)}" for _ in range(200)]
+    rows = [(1, " ".join(page)), (2, " ".join(_changed(rng, page, 4)))]
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "48"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1}
+
+
 def test_packing(spark):
     sizes = [random.Random(4).randint(1, 3000) for _ in range(200)]
     packed = pack(sizes, 1024)
