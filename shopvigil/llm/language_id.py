@@ -3,8 +3,8 @@
 The script of a word narrows the languages down to those that use it.  Each
 word is then scored by its character n-grams in every language left, and the
 Viterbi path through all words, with a penalty for each change of language,
-divides the text into spans.  Where no other language gains more than the
-penalty on any stretch, the path stays in one language and isn't searched.
+divides the text into spans.  Where no other language gains more than half
+the penalty on any stretch, the path stays in one language and isn't searched.
 """
 
 from __future__ import annotations
@@ -140,7 +140,8 @@ def path(scores: np.ndarray) -> np.ndarray:
     """The likeliest language of each word, where every change costs ``SWITCH``."""
     best = int(scores.sum(0).argmax())
     gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, best:best + 1]]), axis=0)
-    if (gain - np.minimum.accumulate(gain)).max() <= SWITCH:
+    # k changes make k + 1 stretches, which can't gain k * SWITCH if each gains half of it at most.
+    if (gain - np.minimum.accumulate(gain)).max() <= SWITCH / 2:
         return np.full(len(scores), best)
     total, came = [0.0] * scores.shape[1], []
     for row in scores.tolist():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopvigil.llm import jobs
 from shopvigil.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, read_ranks
 from shopvigil.llm.embedding_dedup import near_vectors
-from shopvigil.llm.language_id import identify_languages, train
+from shopvigil.llm.language_id import identify_languages, path, train
 from shopvigil.llm.minhash_dedup import near_duplicates
 from shopvigil.llm.packing import pack, pack_documents
 from shopvigil.llm.quality_rules import judge_quality
@@ -234,6 +234,11 @@ def test_languages(spark):
     assert {"en", "de"} <= {s.lang for s in spans} and sum(s.n_words for s in spans) == len(mixed.split())
 
 
+def test_languages_change_where_a_third_is_second_best():
+    # Staying in the third costs 14, changing from the first to the second 12.
+    assert path(np.array([[0.0, -100, -7], [-100, 0, -7]])).tolist() == [0, 1]
+
+
 def test_url_rules(spark):
     rules = [*jobs.URL_RULES, ("b.example.org", "/es/x/", "allow"), ("example.org", "/es/x/y", "block")]
     hosts = ["org", "example.org", "b.example.org", "a.b.EXAMPLE.org", "badexample.org", "x.com", "com", "a..com", ""]
