@@ -1,12 +1,13 @@
 """The corpus operators as functions of ``(spark, base_dir)`` over stored tables.
 
 Tables are Parquet: ``documents`` (doc_id, text, lang, ...), ``embeddings``
-(vec_id, embedding), and ``pages`` (page_id, url, html).  Tokenizer files lie in
+(vec_id, embedding, label), and ``pages`` (page_id, url, html).  Tokenizer files lie in
 the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,17 @@ from shopvigil.llm import (
     byte_bpe,
     embedding_dedup,
     language_id,
+    license_scan,
     minhash_dedup,
     packing,
     quality_rules,
     substring_dedup,
     token_counts,
     url_filters,
+    vector_codes,
     warc,
 )
+from shopvigil.llm.components import checkpointed
 from shopvigil.session import scratch_path
 
 #: Host, start of the path, and verdict.
@@ -123,3 +127,25 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(_table(spark, base_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept")
+
+
+def coded_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors as codes of 16 bytes, with the error of each and of all with its label."""
+    coded = vector_codes.encode_vectors(_table(spark, base_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    if coded is None:
+        return spark.createDataFrame(
+            [], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    rows = checkpointed(coded.rows.select("vec_id", "label", "code", "error"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes."""
+    scanned = license_scan.scan_licenses(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return scanned.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
