@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SUBPACKAGES = ("ingest", "items", "traffic", "logins", "orders", "quality")
+SUBPACKAGES = ("ingest", "items", "shoppers", "offers", "traffic", "logins", "orders", "quality")
 
 
 def _locate(name: str) -> str:

@@ -7,11 +7,12 @@ written.  Windows last one minute and slide by five seconds unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, leaderboard
 from shopvigil.operators.ranking import windowed_top_n
+from shopvigil.operators.sessions import with_session_start
 from shopvigil.operators.sketches import approx_window_top_n
 from shopvigil.operators.topn import sliding_top_n
 from shopvigil.operators.durations import to_micros
@@ -112,3 +113,57 @@ def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
     ``error`` times the window's hits (mergeable frequent-items summary).
     """
     return approx_window_top_n(_hits(raw, "url"), "url", size=size, slide=slide, n=n, error=error)
+
+
+def crawler_sessions(raw: DataFrame, gap: str = "30 minutes", min_urls: int = 20, min_minutes: int = 3,
+                     evenness: int = 2) -> DataFrame:
+    """Sessions of addresses that ask for many URLs at a steady rate.
+
+    A session's minutes are counted from its first request.  It is steady if no
+    minute holds more than ``evenness`` times the average of all its minutes.
+    Every request counts for its minute and for its URL, so both are summed up in one
+    shuffle, however many requests a single session has.
+    """
+    visits = with_session_start(_hits(raw, "ip", "url"), ["ip"], gap)
+    minute = F.floor((F.unix_micros("ts") - F.unix_micros("session_start")) / 60_000_000)
+    keys = F.array(F.struct(minute.alias("minute"), F.lit(None).cast("string").alias("url")),
+                   F.struct(F.lit(None).cast("long").alias("minute"), F.col("url")))
+    counted = (visits.select("ip", "session_start", "ts", F.inline(keys))
+               .groupBy("ip", "session_start", "minute", "url")
+               .agg(F.count("*").alias("n"), F.max("ts").alias("last")))
+    per_minute = F.when(F.col("minute").isNotNull(), F.col("n"))
+    sessions = counted.groupBy("ip", "session_start").agg(
+        F.max("last").alias("session_end"), (F.max("minute") + 1).alias("minutes"),
+        F.sum(per_minute).alias("requests"), F.count("url").alias("distinct_urls"), F.max(per_minute).alias("most"))
+    steady = F.col("most") * F.col("minutes") <= evenness * F.col("requests")
+    return sessions.where((F.col("distinct_urls") >= min_urls) & (F.col("minutes") >= min_minutes) & steady).select(
+        "ip", "session_start", "session_end", "minutes", "requests", "distinct_urls")
+
+
+def percent_decoded(value: Column) -> Column:
+    """A URL-encoded value as text, or null if an escape or the UTF-8 is broken.
+
+    The value becomes the hexadecimal digits of its bytes: those of escapes as they
+    stand, those of other text by encoding it.
+    """
+    parts = F.split(F.replace(value, F.lit("+"), F.lit(" ")), "%")
+    digits = F.concat(F.hex(F.get(parts, F.lit(0))), F.array_join(F.transform(
+        F.slice(parts, 2, F.size(parts)),
+        lambda part: F.concat(F.substring(part, 1, 2), F.hex(F.substr(part, F.lit(3))))), ""))
+    sound = ~value.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(sound, F.try_validate_utf8(F.unhex(digits).cast("string")))
+
+
+def search_terms_daily(raw: DataFrame, prefix: str = "/search?", parameter: str = "q=") -> DataFrame:
+    """Searches and searching addresses per UTC day and term.
+
+    The term is decoded, in lower case and without spaces around it, so that
+    spellings of one term count together.  Searches without a readable term don't count.
+    """
+    searches = _hits(raw, "url", "ip").where(F.startswith("url", F.lit(prefix)))
+    given = F.get(F.filter(F.split(F.substr("url", F.lit(len(prefix) + 1)), "&"),
+                           lambda part: F.startswith(part, F.lit(parameter))), F.lit(0))
+    term = percent_decoded(F.substr(given, F.lit(len(parameter) + 1)))
+    return (searches.select(F.to_date("ts").alias("search_date"), F.trim(F.lower(term)).alias("term"), "ip")
+            .where(F.col("term") != "").groupBy("search_date", "term")
+            .agg(F.count("*").alias("searches"), F.count_distinct("ip").alias("clients")))

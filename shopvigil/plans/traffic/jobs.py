@@ -52,3 +52,13 @@ def site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_hot_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate top 5 URLs per sliding minute with bounded count error."""
     return traffic.approx_hot_urls(_lines(spark, base_dir))
+
+
+def crawler_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of addresses that ask for many URLs at a steady rate."""
+    return traffic.crawler_sessions(_lines(spark, base_dir))
+
+
+def search_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches and searching addresses per day and term."""
+    return traffic.search_terms_daily(_lines(spark, base_dir))

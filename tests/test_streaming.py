@@ -10,8 +10,10 @@ batch answer.
 from __future__ import annotations
 
 import os
+import random
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,6 +25,8 @@ from shopvigil.streaming.ingest import (
     PARSERS, ingest_until_caught_up, start_ingest, typed_schema,
 )
 from shopvigil.streaming.batches import read_batches
+from shopvigil.streaming.progress import NUMBERED, sources_of
+from shopvigil.streaming.rankings import hot_items_ranking, hot_urls_ranking
 from shopvigil.streaming.sources import stream_raw
 from tests.conftest import data_dir, duck
 from tests.frames import assert_same_rows
@@ -38,7 +42,6 @@ def _cut(table: str, order: list[str], folder, pieces: int, seed: int | None = N
     data = pq.read_table(os.path.join(data_dir(TABLE_SET), f"{table}.parquet"))
     data = data.sort_by([(c, "ascending") for c in order])
     if seed is not None:
-        import random
         cuts = sorted(random.Random(seed).sample(range(1, data.num_rows), pieces - 1))
         bounds = list(zip([0, *cuts], [*cuts, data.num_rows]))
         base = time.time() - 1000
@@ -128,20 +131,24 @@ def test_ingest_survives_restart_and_replay(spark, tmp_path, table, order, sql):
 
 
 RANKINGS = [
-    ("hot_items_stream", "behavior_topic", ["kafka_ts", "kafka_partition", "kafka_offset"],
-     "hot_items_ranking"),
-    ("hot_urls_stream", "access_lines", ["log_file", "line_no"], "hot_urls_ranking"),
+    ("hot_items_stream", "behavior_topic", ["kafka_ts", "kafka_partition", "kafka_offset"], hot_items_ranking),
+    ("hot_urls_stream", "access_lines", ["log_file", "line_no"], hot_urls_ranking),
 ]
 
 
-@pytest.mark.parametrize("name,table,order,factory", RANKINGS)
-def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order, factory):
-    from shopvigil.streaming import rankings
+def _state_rows(spark, ranking, root: str, name: str) -> int:
+    folder = ranking.paths(root)[name]
+    last = max(int(d.removeprefix("batch_id=")) for d in os.listdir(folder) if d.startswith("batch_id="))
+    return spark.read.parquet(f"{folder}/batch_id={last}").count()
+
+
+@pytest.mark.parametrize("name,table,order,ranking_of", RANKINGS)
+def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order, ranking_of):
     source = tmp_path / "in"
     source.mkdir()
     paths = _cut(table, order, source, 4)
     root = str(tmp_path / "job")
-    ranking = getattr(rankings, factory)()
+    ranking = ranking_of(sources_of(spark, data_dir(TABLE_SET), table))
     _release(paths[:2])
     ranking.start(stream_raw(spark, str(source), table, 1), root,
                   {"availableNow": True}).awaitTermination()
@@ -149,8 +156,49 @@ def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order
     _release(paths[2:])
     ranking.start(stream_raw(spark, str(source), table, 1), root,
                   {"availableNow": True}).awaitTermination()
+    # All sources are read completely, so everything is out and nothing is kept.
+    want = duck(TABLE_SET).execute(reference_sql(name)).df()
+    assert_same_rows(ranking.results(spark, root), want)
+    assert _state_rows(spark, ranking, root, "counts") == _state_rows(spark, ranking, root, "waiting") == 0
+    ranking.finish(spark, root)
+    assert_same_rows(ranking.results(spark, root), want)
+
+
+@pytest.mark.parametrize("by", ["source", "time", "mixed"])
+@pytest.mark.parametrize("name,table,order,ranking_of", RANKINGS)
+def test_ranking_is_the_same_for_any_order_of_files(spark, tmp_path, name, table, order, ranking_of, by):
+    """Sources one after another, all sources side by side, and pieces in random order."""
+    data = pq.read_table(os.path.join(data_dir(TABLE_SET), f"{table}.parquet")).to_pandas()
+    (key,), number = NUMBERED[table]
+    data = data.sort_values([key, number], kind="stable")
+    part = data.groupby(key)[number].rank(method="dense", pct=True).mul(3.999).astype(int)
+    frames = ([frame for _, frame in data.groupby(key)] if by == "source" else
+              [frame for _, frame in data.groupby(part if by == "time" else [key, part])])
+    if by == "mixed":
+        random.Random(7).shuffle(frames)
+        frames = [pd.concat(frames[i::5]) for i in range(5)]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, frame in enumerate(frames):
+        path = folder / f"{table}-{i:03d}.parquet"
+        frame.to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (time.time() - 1000 + 10 * i,) * 2)
+    # Everything but the last file comes first.
+    last = f"{table}-{len(frames) - 1:03d}.parquet"
+    os.rename(folder / last, tmp_path / last)
+    ranking = ranking_of(sources_of(spark, data_dir(TABLE_SET), table))
+    stream, root = stream_raw(spark, str(folder), table, -(-len(frames) // 5)), str(tmp_path / "job")
+    ranking.start(stream, root, {"availableNow": True}).awaitTermination()
+    want = duck(TABLE_SET).execute(reference_sql(name)).df()
+    early = ranking.results(spark, root).toPandas()
+    if by == "time":
+        # Windows are out while the job runs; log files of later days hold back the rest.
+        assert len(early) > (0.5 * len(want) if table == "behavior_topic" else 0)
+    os.rename(tmp_path / last, folder / last)
+    ranking.start(stream, root, {"availableNow": True}).awaitTermination()
     ranking.finish(spark, root)
-    assert_same_rows(ranking.results(spark, root), duck(TABLE_SET).execute(reference_sql(name)).df())
+    assert_same_rows(ranking.results(spark, root), want)
+    assert len(early.merge(want)) == len(early)  # nothing was revised
 
 
 def test_item_counts_upsert_survives_restart_and_replay(spark, tmp_path):
