@@ -44,8 +44,10 @@ BROADCAST_IDS = 200_000
 COUNTERS = 1 << 20
 #: Documents under one rare shingle that are all compared pair by pair.
 FEW = 24
-#: Documents of each of the two parts that meet in a cell, about, and shingles compared at once.
-CELL_ROWS, COLUMNS = 1000, 4096
+#: Documents, and shingles of theirs, in each of the two blocks that meet in a cell, about.
+CELL_ROWS, CELL_SHINGLES = 1000, 1 << 21
+#: Shingles compared at once.
+COLUMNS = 4096
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -112,15 +114,35 @@ def _signatures(shingle_words: int):
     return rows
 
 
-def _neighbours(limit: float):
-    """Candidates in one stretch of a sorted order."""
+_FOUND = "a long, b long, alike int, chunk long, tree int, values binary, sketch binary"
+
+
+def _neighbours(limit: float, seams: bool = False):
+    """Candidates in one stretch of a sorted order.
+
+    A stretch also returns its first and last rows, as ``a`` with their values: they
+    may have neighbours in the stretches next to it.  With ``seams`` the rows are those.
+    """
     # One-byte values of different sets also agree by chance, once in 256.
     agreeing = (limit - SLACK) * SKETCH
+    names = [column.split()[0] for column in _FOUND.split(", ")]
 
     def crowded(ids: np.ndarray, chunk: int) -> pa.RecordBatch:
         """Rows that may have more candidates than neighbours, as pairs with themselves."""
-        return pa.RecordBatch.from_pydict({
-            "a": ids, "b": ids, "alike": np.zeros(len(ids), np.int32), "chunk": np.full(len(ids), chunk)})
+        return found(ids, ids, np.zeros(len(ids), np.int32), chunk)
+
+    def found(a: np.ndarray, b: np.ndarray, alike: np.ndarray, chunk: int) -> pa.RecordBatch:
+        none = pa.nulls(len(a))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(a), pa.array(b), pa.array(alike.astype(np.int32)), pa.array(np.full(len(a), chunk)),
+             none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())], names)
+
+    def edge(rows: pa.Table) -> pa.RecordBatch:
+        none = pa.nulls(rows.num_rows)
+        rows = rows.combine_chunks().to_batches()[0]
+        return pa.RecordBatch.from_arrays(
+            [rows["id"], none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.int64()),
+             rows["tree"].cast(pa.int32()), rows["values"].cast(pa.binary()), rows["sketch"].cast(pa.binary())], names)
 
     def candidates(rows: pa.Table, old: int, chunk: int):
         n = rows.num_rows
@@ -140,23 +162,21 @@ def _neighbours(limit: float):
             alike = (sketch[i] == sketch[i + step]).sum(1)
             i, alike = i[alike >= agreeing], alike[alike >= agreeing]
             x, y = ids[i], ids[i + step]
-            yield pa.RecordBatch.from_pydict({
-                "a": np.maximum(x, y), "b": np.minimum(x, y), "alike": alike.astype(np.int32),
-                "chunk": np.full(len(i), chunk)})
+            yield found(np.maximum(x, y), np.minimum(x, y), alike, chunk)
 
     def rows(batches):
-        last, chunk = None, TaskContext.get().partitionId() << 32
+        last, chunk = None, -1 << 40 if seams else TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_ROWS):
                 table, old = pa.Table.from_batches([batch.slice(at, CHUNK_ROWS)]), 0
                 if last is not None:
                     old, table = last.num_rows, pa.concat_tables([last, table])
-                else:  # their neighbours may lie in the partition before
-                    yield crowded(table["id"].to_numpy()[:NEIGHBOURS], chunk)
+                elif not seams:
+                    yield edge(table.slice(0, NEIGHBOURS))
                 yield from candidates(table, old, chunk)
                 last, chunk = table.slice(max(0, table.num_rows - NEIGHBOURS)), chunk + 1
-        if last is not None:  # or in the next one
-            yield crowded(last["id"].to_numpy(), chunk)
+        if last is not None and not seams:
+            yield edge(last)
 
     return rows
 
@@ -283,8 +303,8 @@ def _crowd_links(docs: DataFrame, links: DataFrame, groups: DataFrame, shingle_w
 
     Similar documents meet under a rare shingle.  Where few share one, all of
     them are compared.  Where many do, each is compared with the one that has
-    most links, as copies often hang on one original; what this leaves apart is
-    compared in full, in cells of a bounded size.
+    most links, as copies often hang on one original.  What this leaves apart is
+    cut into blocks of a bounded size, and blocks that share a shingle are compared in full, once.
     """
     degrees = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id")
                .agg(F.count("*").alias("degree")))
@@ -301,28 +321,36 @@ def _crowd_links(docs: DataFrame, links: DataFrame, groups: DataFrame, shingle_w
              .select("x.shingle", F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     to_hub = (lists.where(F.col("n") > FEW).select("shingle", F.struct("id", "size", "group").alias("x"),
                                                   F.col("hub").alias("y")).where(fits)
-              .select("shingle", F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
+              .select(F.xxhash64("x.id").alias("shingle"), F.greatest("x.id", "y.id").alias("a"),
+                      F.least("x.id", "y.id").alias("b")))
     pairs = checkpointed(pairs.union(to_hub).groupBy("a", "b").agg(F.min("shingle").alias("chunk")))
     n_pairs = pairs.count()
     pairs = pairs.withColumn("chunk", F.pmod("chunk", F.lit(n_pairs // CHUNK_ROWS + 1)))
     found = checkpointed(_confirmed(pairs, docs, shingle_words, percent, few=2 * n_pairs <= BROADCAST_IDS))
 
-    many = lists.where(F.col("n") > FEW).select("shingle", "id", "n").distinct()
+    many = lists.where(F.col("n") > FEW).select("shingle", "id", "n", "size").distinct()
     if many.isEmpty():
         return found
     many = checkpointed(_with_groups(many, _joined(groups, found)))
     mixed = many.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    parts = F.ceil(F.col("n") / CELL_ROWS)
-    cells = (many.join(mixed, "shingle", "left_semi")
-             .withColumn("part", F.pmod(F.xxhash64("id"), parts))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-             .select("id", "shingle", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
-    if cells.isEmpty():
+    many = checkpointed(many.join(mixed, "shingle", "left_semi"))
+    if many.isEmpty():
         return found
-    sets = (docs.join(cells.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    # A crowd's members share their most frequent shingle; that names the crowd, which is cut into blocks.
+    member = many.groupBy("id").agg(F.max(F.struct("n", "shingle")).alias("most"), F.max("size").alias("size"))
+    crowds = member.groupBy(F.col("most.shingle").alias("crowd")).agg(F.ceil(F.greatest(
+        F.count("*") / CELL_ROWS, F.sum("size") / CELL_SHINGLES)).cast("long").alias("parts"))
+    blocks = checkpointed(
+        member.select("id", F.col("most.shingle").alias("crowd")).join(crowds, "crowd")
+        .select("id", F.xxhash64("crowd", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
+    under = many.select("shingle", "id").join(blocks, "id").select("shingle", "block").distinct()
+    cells = (under.select("shingle", F.col("block").alias("i")).join(under.select("shingle", F.col("block").alias("j")),
+                                                                     "shingle")
+             .where("i <= j").select("i", "j").distinct())
+    placed = cells.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")).join(blocks, "block")
+    sets = (docs.join(blocks.select("id"), "id", "left_semi").dropDuplicates(["id"])
             .mapInArrow(_shingled(shingle_words), "id long, shingles binary"))
-    return found.union(cells.join(sets, "id").groupBy("shingle", "i", "j")
-                       .applyInArrow(_linked(percent), "a long, b long"))
+    return found.union(placed.join(sets, "id").groupBy("i", "j").applyInArrow(_linked(percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -352,9 +380,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .withColumn("values", F.expr(f"substring(values, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
               .repartitionByRange("tree", "values", "id")
               .sortWithinPartitions("tree", "values", "id"))
-    candidates = checkpointed(
-        forest.mapInArrow(_neighbours(percent / 100), "a long, b long, alike int, chunk long")
-        .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.min("chunk").alias("chunk")))
+    found = checkpointed(
+        forest.mapInArrow(_neighbours(percent / 100), _FOUND).groupBy("a", "b", "tree", "values").agg(
+            F.max("alike").alias("alike"), F.min("chunk").alias("chunk"), F.max("sketch").alias("sketch")))
+    # A few rows for each partition of the forest.
+    seams = (found.where("b is null").select("tree", "values", F.col("a").alias("id"), "sketch").repartition(1)
+             .sortWithinPartitions("tree", "values", "id").mapInArrow(_neighbours(percent / 100, seams=True), _FOUND))
+    candidates = checkpointed(found.where("b is not null").select("a", "b", "alike", "chunk").unionByName(
+        seams.select("a", "b", "alike", "chunk")))
     crowded = candidates.where("a = b").select(F.col("a").alias("id"))
     candidates = candidates.where("a <> b")
 
