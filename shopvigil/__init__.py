@@ -12,7 +12,7 @@ Layout:
 * ``sources``   -- raw table readers with explicit schemas, Kafka source/sink.
 * ``functions`` -- column expressions: strict field parsing, report rendering.
 * ``operators`` -- generic operators: sliding-window counts, top-N, event
-  sequences (pairs, bursts, followed-by), watermark lateness, sketches.
+  sequences (pairs, bursts, followed-by), watermark lateness, sessions.
 * ``plans``     -- the monitoring jobs composed from the operators.
 * ``streaming`` -- the continuous forms of ingest, ranking and detection.
 """

@@ -98,6 +98,19 @@ def consecutive_pairs(events: DataFrame, keys: Sequence[str], first: Column, sec
     return inside.unionByName(across)
 
 
+def with_next(events: DataFrame, keys: Sequence[str], ts: str = "ts", seq: str = "seq",
+              payload: Sequence[str] = (), bucket: str | int = DEFAULT_BUCKET) -> DataFrame:
+    """Every event as the struct ``event`` with the very next one of its key as ``next`` (null after the last)."""
+    ev = _by_bucket(_prepare(events, keys, ts, seq, {}, payload, to_micros(bucket)), keys,
+                    _event_struct(ts, seq, payload, []))
+    local = Window.partitionBy(*keys, "_bucket").orderBy("_e")
+    per_key = Window.partitionBy(*keys).orderBy("_bucket")
+    heads = (ev.groupBy(*keys, "_bucket").agg(F.min("_e").alias("_head"))
+             .select(*keys, "_bucket", F.lead("_head").over(per_key).alias("_later")))
+    return (ev.withColumn("_next", F.lead("_e").over(local)).join(heads, [*keys, "_bucket"])
+            .select(*keys, F.col("_e").alias("event"), F.coalesce("_next", "_later").alias("next")))
+
+
 def followed_by(events: DataFrame, keys: Sequence[str], start: Column, end: Column,
                 ts: str = "ts", seq: str = "seq", payload: Sequence[str] = (),
                 bucket: str | int = DEFAULT_BUCKET) -> DataFrame:
@@ -127,6 +140,23 @@ def followed_by(events: DataFrame, keys: Sequence[str], start: Column, end: Colu
                          F.coalesce(F.col("_next_local"), F.col("_carry")).alias("next"))
 
 
+def with_key_extremes(events: DataFrame, keys: Sequence[str], chosen: Column, ts: str = "ts", seq: str = "seq",
+                      payload: Sequence[str] = (), bucket: str | int = DEFAULT_BUCKET) -> DataFrame:
+    """Every event with the first and last event of its key that match ``chosen``.
+
+    Returns ``keys`` and the structs ``event``, ``first`` and ``last`` (null without a
+    match), which compare by time and arrival number.
+    """
+    ev = _by_bucket(_prepare(events, keys, ts, seq, {"_c": chosen}, payload, to_micros(bucket)), keys,
+                    _event_struct(ts, seq, payload, ["_c"]))
+    match = F.when(F.col("_e._c"), F.col("_e"))
+    per_key = Window.partitionBy(*keys)
+    ends = (ev.groupBy(*keys, "_bucket").agg(F.min(match).alias("_first"), F.max(match).alias("_last"))
+            .select(*keys, "_bucket", F.min("_first").over(per_key).alias("first"),
+                    F.max("_last").over(per_key).alias("last")))
+    return ev.join(ends, [*keys, "_bucket"]).select(*keys, F.col("_e").alias("event"), "first", "last")
+
+
 def failure_bursts(events: DataFrame, keys: Sequence[str], failure: Column,
                    horizon: str | int = "2 seconds", min_count: int = 2,
                    ts: str = "ts", seq: str = "seq", payload: Sequence[str] = (),

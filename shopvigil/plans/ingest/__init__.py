@@ -222,13 +222,6 @@ def order_quarantine(raw: DataFrame) -> DataFrame:
                       F.col("line").alias("raw"))
 
 
-def write_ingest(typed: DataFrame, quarantine: DataFrame, table_path: str,
-                 quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write the typed table and its quarantine as Parquet."""
-    typed.write.mode(mode).parquet(table_path)
-    quarantine.write.mode(mode).parquet(quarantine_path)
-
-
 def malformed_units(raw: DataFrame, table: str) -> DataFrame:
     """Raw rows (all raw columns) that the ingest of ``table`` rejects.
 

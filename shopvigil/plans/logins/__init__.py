@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopvigil.operators.components import checkpointed, connected_components
 from shopvigil.operators.durations import to_micros
 from shopvigil.operators.sequences import consecutive_pairs, failure_bursts, followed_by
+from shopvigil.operators.sessions import with_session_start
 from shopvigil.plans.ingest import login_table
 
 FAILURE = "fail"
@@ -139,6 +141,31 @@ def login_risk_users(raw: DataFrame) -> DataFrame:
                          "failures", "distinct_fail_ips", "max_burst")
 
 
+def attack_incidents(raw: DataFrame, within: str = "60 seconds") -> DataFrame:
+    """Failed sign-ins joined into incidents that span users and addresses.
+
+    Failures of one user, or from one address, less than ``within`` apart belong
+    together.  So do all in a row of such failures, which makes a session; an incident is
+    what sessions of users and of addresses have in common.  Each session goes by
+    its smallest ``recv_seq``, and so does the incident.
+    """
+    failures = login_table(raw).where(_is_failure()).select("recv_seq", "user_id", "ip", "ts")
+    for key in ("user_id", "ip"):
+        failures = with_session_start(failures, [key], within).withColumnRenamed("session_start", f"{key}_since")
+    failures = checkpointed(failures)
+    named = failures
+    for key in ("user_id", "ip"):
+        session = [key, f"{key}_since"]
+        named = named.join(failures.groupBy(*session).agg(F.min("recv_seq").alias(f"by_{key}")), session)
+    named = checkpointed(named.select("recv_seq", "user_id", "ip", "ts", "by_user_id", "by_ip"))
+    joined = connected_components(named.select(F.col("by_user_id").alias("a"), F.col("by_ip").alias("b")))
+    return (named.join(joined, F.col("by_user_id") == F.col("id"), "left")
+            .groupBy(F.coalesce("component_id", "by_user_id").alias("incident_id")).agg(
+                F.min("ts").alias("first_fail_ts"), F.max("ts").alias("last_fail_ts"), F.count("*").alias("failures"),
+                F.count_distinct("user_id").alias("users"), F.count_distinct("ip").alias("ips"))
+            .where(F.col("failures") >= 2))
+
+
 def login_outcomes_hourly(raw: DataFrame) -> DataFrame:
     """Failed, successful and other sign-ins per UTC hour, with failing users and addresses."""
     events = login_table(raw)

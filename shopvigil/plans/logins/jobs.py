@@ -52,3 +52,8 @@ def login_risk_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def login_outcomes_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed, successful and other sign-ins per hour, with failing users and addresses."""
     return logins.login_outcomes_hourly(_lines(spark, base_dir))
+
+
+def attack_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed sign-ins joined into attacks across users and addresses."""
+    return logins.attack_incidents(_lines(spark, base_dir))

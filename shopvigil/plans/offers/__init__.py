@@ -12,8 +12,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvigil.operators.components import checkpointed
 from shopvigil.operators.durations import to_micros
-from shopvigil.operators.ids import numbered, stored
+from shopvigil.operators.ids import numbered
 from shopvigil.plans.ingest import behavior_events
 from shopvigil.plans.items import PURCHASE, behavior_of
 
@@ -81,7 +82,7 @@ def recommend(interest: DataFrame, n: int = 10, factors: int = 10, rounds: int =
     """
     users = numbered(interest, "user_id", "user")
     items = numbered(interest, "item_id", "item")
-    known = stored(interest.join(users, "user_id").join(items, "item_id").select("user", "item", "interest"))
+    known = checkpointed(interest.join(users, "user_id").join(items, "item_id").select("user", "item", "interest"))
     model: ALSModel = ALS(userCol="user", itemCol="item", ratingCol="interest", implicitPrefs=True, rank=factors,
                           maxIter=rounds, regParam=0.1, alpha=5.0, seed=seed).fit(known)
     offers = model.recommendForAllUsers(n).select("user", F.posexplode("recommendations").alias("place", "offer"))
@@ -120,7 +121,7 @@ def item_recommendations(raw: DataFrame, n: int = 10, horizon: str = "1 day") ->
     rank, and says nothing about when.  Without purchases to learn from, items are
     ranked by what similar users wanted.
     """
-    records = stored(behavior_events(raw, ["user_id", "item_id", "behavior", "ts"],
+    records = checkpointed(behavior_events(raw, ["user_id", "item_id", "behavior", "ts"],
                                      where=F.col("behavior").isin(*WEIGHTS)))
     end = records.agg(F.max("ts").alias("end")).first()["end"]
     if end is None:
@@ -129,14 +130,14 @@ def item_recommendations(raw: DataFrame, n: int = 10, horizon: str = "1 day") ->
     before = records.where(~new)
     bought = records.where(new & (F.col("behavior") == PURCHASE)).select("user_id", "item_id").distinct()
     learn = not before.isEmpty() and not bought.isEmpty()
-    liked = stored(recommend(interests_of(before if learn else records), n)
+    liked = checkpointed(recommend(interests_of(before if learn else records), n)
                    .select("user_id", "item_id", F.col("score").cast("double").alias("liked")))
     now, score = _candidates(records, liked, n), F.col("liked")
     if learn:
         known = _candidates(before, liked, n).join(bought.withColumn("label", F.lit(1.0)), ["user_id", "item_id"], "left")
         points = VectorAssembler(inputCols=FEATURES, outputCol="point")
         model = LogisticRegression(featuresCol="point", regParam=1e-4, maxIter=30).fit(
-            stored(points.transform(known.fillna(0.0, ["label"])).select("point", "label")))
+            checkpointed(points.transform(known.fillna(0.0, ["label"])).select("point", "label")))
         now = model.transform(points.transform(now))
         score = vector_to_array("probability")[1]
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")

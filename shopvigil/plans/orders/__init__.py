@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvigil.operators.durations import to_micros
-from shopvigil.operators.sequences import followed_by
+from shopvigil.operators.sequences import followed_by, with_key_extremes
 from shopvigil.plans.ingest import order_table
 
 CREATE = "create"
@@ -83,17 +83,6 @@ def orders_timed_out(raw: DataFrame, deadline: str = DEADLINE) -> DataFrame:
         deadline_ts.alias("deadline_ts"), "message")
 
 
-def split_outcomes(status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route a status table to its paid and timed-out outputs."""
-    return (status.where(F.col("status") == F.lit(PAID)),
-            status.where(F.col("status") == F.lit(TIMEOUT)))
-
-
-def write_outcomes(status: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One sink for both outputs, partitioned by status, computed once."""
-    status.write.mode(mode).partitionBy("status").parquet(path)
-
-
 def late_payments(raw: DataFrame, deadline: str = DEADLINE) -> DataFrame:
     """Timed-out creates whose first following pay came at or after the deadline."""
     deadline_us = to_micros(deadline)
@@ -107,20 +96,14 @@ def late_payments(raw: DataFrame, deadline: str = DEADLINE) -> DataFrame:
 def orphan_payments(raw: DataFrame) -> DataFrame:
     """Pays with no create of the order before them in ``(ts, recv_seq)`` order.
 
-    Only the first and last create of each order matter, so creates are
-    reduced per order (pre-aggregated before the shuffle) and joined to the
-    pays; adaptive execution splits the join if one order is hot.
+    Only the first and last create of each order matter.
     """
-    events = order_table(raw)
-    position = F.struct(F.unix_micros("ts").alias("t"), F.col("recv_seq").alias("s"))
-    creates = events.where(_type_is(CREATE)).groupBy("order_id").agg(
-        F.min(position).alias("first_create"), F.max(position).alias("last_create"))
-    pays = events.where(_type_is(PAY)).select("order_id", "recv_seq", "ts", position.alias("pos"))
-    joined = pays.join(creates, "order_id", "left")
-    orphan = F.col("first_create").isNull() | (F.col("first_create") > F.col("pos"))
-    return joined.where(orphan).select(
-        "order_id", F.col("recv_seq").alias("pay_seq"), F.col("ts").alias("pay_ts"),
-        F.coalesce(F.col("last_create") > F.col("pos"), F.lit(False)).alias("has_later_create"))
+    ends = with_key_extremes(order_table(raw), ["order_id"], _type_is(CREATE), ts="ts", seq="recv_seq",
+                             payload=["event_type"])
+    event, first, last = F.col("event"), F.col("first"), F.col("last")
+    return ends.where((event["event_type"] == F.lit(PAY)) & (first.isNull() | (first > event))).select(
+        "order_id", event["recv_seq"].alias("pay_seq"), event["ts"].alias("pay_ts"),
+        F.coalesce(last > event, F.lit(False)).alias("has_later_create"))
 
 
 def duplicate_payments(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-SUBPACKAGES = ("ingest", "items", "shoppers", "offers", "traffic", "logins", "orders", "quality")
+SUBPACKAGES = ("ingest", "items", "shoppers", "offers", "traffic", "logins", "orders", "quality",
+               "archive")
 
 
 def _locate(name: str) -> str:

@@ -5,11 +5,14 @@ All read the well-formed records of the behaviour topic, each partition and offs
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvigil.operators.components import checkpointed
 from shopvigil.operators.sessions import with_session_start
 from shopvigil.plans.ingest import behavior_events
 from shopvigil.plans.items import user_behavior_features
@@ -62,3 +65,43 @@ def user_segments(raw: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame
     # One row per segment.
     numbered = views.withColumn("segment", F.row_number().over(Window.orderBy(F.desc("_views"), "_group")))
     return grouped.join(F.broadcast(numbered), "_group").select("user_id", *counts, "segment")
+
+
+def _activity(records: DataFrame, until: Column) -> DataFrame:
+    """What each user did before ``until``, as numbers to predict purchases from."""
+    days = (F.unix_micros(until) - F.unix_micros("ts")) / 86_400_000_000
+    return records.where(F.col("ts") < until).groupBy("user_id").agg(
+        *[F.log1p(F.count_if(F.col("behavior") == text)).alias(text) for text in BEHAVIORS.values()],
+        F.log1p(F.count("*")).alias("records"), F.log1p(F.count_if(days <= 1)).alias("last_day"),
+        (1 / (1 + F.min(days))).alias("recent"), F.count_distinct(F.floor(days)).cast("double").alias("days"))
+
+
+def next_day_buyers(raw: DataFrame, day: str = "2026-03-08") -> DataFrame:
+    """Each earlier user's chance of buying on ``day`` (UTC), and whether they did.
+
+    The chance is learned from the day before: who bought then, given what all
+    users had done until it began.  Nothing from ``day`` on affects it.  If nobody,
+    or everybody, bought on the day before, all users get the share that did.
+    """
+    start = F.lit(day).cast("timestamp")
+    before = F.timestamp_micros(F.unix_micros(start) - 86_400_000_000)
+    records = checkpointed(behavior_events(raw, ["user_id", "behavior", "ts"]))
+
+    def buyers(since: Column) -> DataFrame:
+        on_day = (F.col("ts") >= since) & (F.unix_micros("ts") < F.unix_micros(since) + 86_400_000_000)
+        return records.where(on_day & (F.col("behavior") == "buy")).select("user_id").distinct().withColumn(
+            "bought", F.lit(True))
+
+    now = _activity(records, start)
+    columns = [c for c in now.columns if c != "user_id"]
+    known = checkpointed(_activity(records, before).join(buyers(before), "user_id", "left")
+                         .withColumn("label", F.when(F.col("bought"), 1.0).otherwise(0.0)))
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    chance = F.lit(share)
+    if 0 < share < 1:
+        points = VectorAssembler(inputCols=columns, outputCol="point")
+        model = LogisticRegression(featuresCol="point", regParam=1e-3, maxIter=50).fit(points.transform(known))
+        now = model.transform(points.transform(now))
+        chance = vector_to_array("probability")[1]
+    return now.select("user_id", chance.alias("buy_chance")).join(buyers(start), "user_id", "left").withColumn(
+        "bought", F.coalesce("bought", F.lit(False)))

@@ -27,3 +27,8 @@ def user_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """All users in four segments of similar shopping behaviour."""
     return shoppers.user_segments(_topic(spark, base_dir))
+
+
+def next_day_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's chance of buying on the last day, learned from the days before."""
+    return shoppers.next_day_buyers(_topic(spark, base_dir))

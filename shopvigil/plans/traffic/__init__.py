@@ -7,14 +7,13 @@ written.  Windows last one minute and slide by five seconds unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvigil.functions.report import URLS_LINE, URLS_RULE, URLS_TIME_LABEL, leaderboard
 from shopvigil.operators.ranking import windowed_top_n
+from shopvigil.operators.sequences import with_next
 from shopvigil.operators.sessions import with_session_start
-from shopvigil.operators.sketches import approx_window_top_n
-from shopvigil.operators.topn import sliding_top_n
 from shopvigil.operators.durations import to_micros
 from shopvigil.operators.windows import window_counts, windows_by_key
 from shopvigil.plans.ingest import parse_access
@@ -32,13 +31,8 @@ def url_window_counts(raw: DataFrame, size: str = "1 minute", slide: str = "5 se
 
 
 def hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds",
-             key: str = "url", method: str = "direct") -> DataFrame:
-    """Top ``n`` keys by hits per window, ties by key bytes ascending.
-
-    ``method="pruned"`` counts only keys that can reach a window's top ``n``.
-    """
-    if method == "pruned":
-        return sliding_top_n(_hits(raw, key), key, size=size, slide=slide, n=n, count_name="hit_count")
+             key: str = "url") -> DataFrame:
+    """Top ``n`` keys by hits per window, ties by key bytes ascending."""
     return rank_hits(_hits(raw, key), n, size, slide, key)
 
 
@@ -105,14 +99,13 @@ def site_traffic(raw: DataFrame, size: str = "1 minute", slide: str = "5 seconds
             F.timestamp_micros("_end").alias("window_end"), "hits", "distinct_urls", "distinct_ips")
 
 
-def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute",
-                    slide: str = "5 seconds", error: float = 0.001) -> DataFrame:
-    """Approximate top ``n`` URLs per window for key sets too large to count.
+def approx_hot_urls(raw: DataFrame, n: int = 5, size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
+    """Top ``n`` URLs per window with estimates of their hits, for readers that allow an error.
 
-    Each estimate is at least the exact count and exceeds it by at most
-    ``error`` times the window's hits (mergeable frequent-items summary).
+    The estimates are exact: counts are combined before the shuffle, so that even very many
+    URLs cost no more than a summary of them would.
     """
-    return approx_window_top_n(_hits(raw, "url"), "url", size=size, slide=slide, n=n, error=error)
+    return hot_urls(raw, n, size, slide).withColumnRenamed("hit_count", "est_count")
 
 
 def crawler_sessions(raw: DataFrame, gap: str = "30 minutes", min_urls: int = 20, min_minutes: int = 3,
@@ -167,3 +160,21 @@ def search_terms_daily(raw: DataFrame, prefix: str = "/search?", parameter: str
     return (searches.select(F.to_date("ts").alias("search_date"), F.trim(F.lower(term)).alias("term"), "ip")
             .where(F.col("term") != "").groupBy("search_date", "term")
             .agg(F.count("*").alias("searches"), F.count_distinct("ip").alias("clients")))
+
+
+def page_flow(raw: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """For each page, the pages that the same addresses ask for next within ``gap``.
+
+    ``share`` is the part of the page's requests that go on to the other page; what
+    is missing to one ended there.
+    """
+    page = F.substring_index("url", "?", 1)
+    requests = parse_access(raw, well_formed=True).select(
+        "ip", "ts", F.struct("log_file", "line_no").alias("place"), page.alias("page"))
+    steps = with_next(requests, ["ip"], seq="place", payload=["page"])
+    soon = F.unix_micros("next.ts") - F.unix_micros("event.ts") < to_micros(gap)
+    moves = steps.groupBy(F.col("event.page").alias("from_page"), F.when(soon, F.col("next.page")).alias("to_page")).agg(
+        F.count("*").alias("moves"))
+    hits = F.sum("moves").over(Window.partitionBy("from_page"))
+    return (moves.withColumn("from_hits", hits).where(F.col("to_page").isNotNull())
+            .withColumn("share", F.col("moves") / F.col("from_hits")))

@@ -62,3 +62,8 @@ def crawler_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searches and searching addresses per day and term."""
     return traffic.search_terms_daily(_lines(spark, base_dir))
+
+
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages visitors ask for after each page, and how often."""
+    return traffic.page_flow(_lines(spark, base_dir))

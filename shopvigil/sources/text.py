@@ -17,8 +17,3 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("log_file"),
                                         F.col("value").alias("line"))
 
-
-def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """New text files landing in ``folder``, one row per line."""
-    return spark.readStream.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line"))

@@ -4,42 +4,34 @@ from __future__ import annotations
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
-from shopvigil.operators.sketches import approx_window_top_n
 from shopvigil.operators.windows import window_counts
 from shopvigil.plans import orders
 from shopvigil.plans.ingest import access_table
+from shopvigil.plans.traffic import approx_hot_urls
 from shopvigil.sources import read_access_lines, read_order_lines
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("error", [0.001, 0.05, 0.25])
-def test_approx_top_urls_bounds(spark, error):
-    hits = access_table(read_access_lines(spark, data_dir("sf0.01"))).select("url", "ts")
-    # Spread over many tasks so that per-task summaries are merged.
-    hits = hits.repartition(8)
-    got = approx_window_top_n(hits, "url", n=5, error=error).collect()
+def test_approx_top_urls_within_bounds(spark):
+    raw = read_access_lines(spark, data_dir("sf0.01"))
+    hits = access_table(raw).select("url", "ts")
     exact = window_counts(hits, ["url"], size="1 minute", slide="5 seconds", count_name="c").collect()
     per_window: dict = {}
     for r in exact:
         per_window.setdefault(r["window_end"], {})[r["url"]] = r["c"]
     reported: dict = {}
-    for r in got:
+    for r in approx_hot_urls(raw).collect():
         reported.setdefault(r["window_end"], []).append((r["rank"], r["url"], r["est_count"]))
     assert set(reported) == set(per_window)
     for end, counts in per_window.items():
-        total = sum(counts.values())
-        rows = sorted(reported[end])
+        rows, slack = sorted(reported[end]), 0.001 * sum(counts.values())
         assert [r[0] for r in rows] == list(range(1, min(5, len(counts)) + 1))
-        ests = [r[2] for r in rows]
-        assert ests == sorted(ests, reverse=True)
-        for _, url, est in rows:
-            assert counts[url] <= est <= counts[url] + error * total + 1e-9
+        assert rows == [(i + 1, *r[1:]) for i, r in enumerate(sorted(rows, key=lambda r: (-r[2], r[1].encode())))]
+        assert all(counts[url] <= est <= counts[url] + slack for _, url, est in rows)
         fifth = sorted(counts.values(), reverse=True)[min(5, len(counts)) - 1]
-        must = {u for u, c in counts.items() if c > fifth + error * total}
-        assert must <= {r[1] for r in rows}
+        assert {u for u, c in counts.items() if c > fifth + slack} <= {r[1] for r in rows}
 
 
 def test_delay_quantiles_within_rank_tolerance(spark):
