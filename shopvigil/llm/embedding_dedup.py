@@ -14,6 +14,8 @@ returns link counts and a spanning forest, never the pairs of a dense group.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ from shopvigil.llm.components import checkpointed, connected_components, local_c
 AXES = 8
 #: Most vectors in a block, and in a part that is compared directly.
 BLOCK_ROWS, PART_ROWS = 4096, 512
+#: Most blocks that a task holds at a time, about.
+CELL_BLOCKS = 64
 #: Most numbers in the sample from which the axes are taken (any axes give the same links).
 SAMPLE_NUMBERS = 1_000_000
 
@@ -113,7 +117,7 @@ def _near_parts(a: np.ndarray, b: np.ndarray, i: slice, j: slice, reach: float):
 
 
 def _join(axes: np.ndarray, dtype: type, cosine: float):
-    """Links between two blocks: per vector their weight and one linked vector."""
+    """Links between blocks: per vector their weight and one linked vector."""
     # A little more than epsilon squared: rounding must not part linked vectors.
     reach = 2 - 2 * cosine + 1e-9
 
@@ -152,48 +156,30 @@ def _join(axes: np.ndarray, dtype: type, cosine: float):
         return pa.RecordBatch.from_pydict({"id": every[found], "links": total[found],
                                            "near": every[label[found]]})
 
-    def rows(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, weights = ([np.frombuffer(row[f"{k}_{side}"], np.int64) for side in "ab"]
-                                for k in ("ids", "weights"))
-                units = [_unit(np.frombuffer(row[f"vectors_{side}"], dtype).reshape(len(i), -1))
-                         for side, i in zip("ab", ids, strict=True)]
-                yield pair(ids, weights, units, row["block_a"] == row["block_b"])
+    def cell(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        known = {}
+        for row in blocks.to_pylist():
+            ids, weights = (np.frombuffer(row[c], np.int64) for c in ("ids", "weights"))
+            known[row["block"]] = ids, weights, _unit(np.frombuffer(row["vectors"], dtype).reshape(len(ids), -1))
+        found = [pair(*zip(known[a], known[b], strict=True), a == b)
+                 for a, b in zip(*[pairs[c].to_pylist() for c in ("a", "b")], strict=True)]
+        return pa.Table.from_batches(found)
 
-    return rows
+    return cell
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
-                 vector_col: str = "embedding") -> DataFrame:
-    """Links of at least ``cosine`` between vectors, and the groups they form.
+def grid_side(blocks: int) -> int:
+    """Side of the grid that pairs of blocks are dealt out to.
 
-    Returns one row per vector: its id, ``n_links`` (other vectors linked
-    directly), ``component_id`` (smallest id reachable by links, itself
-    included) and ``kept`` (it is that smallest id).  The cosine is taken in
-    double precision.  Vectors that are null, empty or all zeros, that hold a
-    null, NaN or infinite component, or that have another length than most
-    have no links, nor has a row without an id (its component is null, and it
-    isn't kept).  Rows with equal ids count as vectors of their own.
+    A block is copied to as many cells as the side has.  The side grows with the root of
+    the number of blocks, and faster once a cell would hold more than ``CELL_BLOCKS``.
     """
-    if not 0 < cosine <= 1:
-        raise ValueError("cosine must be above 0 and at most 1")
-    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    sound = given.where(
-        F.col("id").isNotNull() & (F.size("vector") > 0)
-        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0))
-    lengths = (sound.groupBy(F.size("vector").alias("n")).count()
-               .orderBy(F.desc("count"), "n").first())
-    alone = given.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                         F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    if lengths is None:
-        return alone
-    dimension = lengths["n"]
-    dtype = np.float32 if "float" in given.schema["vector"].dataType.simpleString() else np.float64
-    sound = sound.where(F.size("vector") == dimension)
-    distinct = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
-    distinct = checkpointed(distinct.select("id", "weight", "vector"))
+    return max(1, ceil(sqrt(2 * blocks)), ceil(2 * blocks / CELL_BLOCKS))
+
+
+def _links(distinct: DataFrame, dimension: int, cosine: float) -> DataFrame:
+    """Links between different vectors of one length: per id their weight and one linked id."""
+    dtype = np.float32 if "float" in distinct.schema["vector"].dataType.simpleString() else np.float64
     axes = _axes(distinct, dimension)
 
     epsilon = float(np.sqrt(2 - 2 * cosine)) or 1e-6
@@ -219,13 +205,43 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
         F.lit(0.0), lambda total, x: total + x)
     pairs = (left.join(right, "cell").where("a.block <= b.block").where(gap <= epsilon**2 + 1e-9)
              .select(F.col("a.block").alias("block_a"), F.col("b.block").alias("block_b")).distinct())
-    for side in "ab":
-        pairs = pairs.join(blocks.select(*[F.col(c).alias(f"{c}_{side}")
-                                           for c in ("block", "ids", "weights", "vectors")]),
-                           f"block_{side}")
-    found = checkpointed(pairs.repartition(F.col("block_a"), F.col("block_b")).mapInArrow(
+    # Pairs go to the cell of their blocks' places, so a cell needs each of its blocks once.
+    side = F.lit(grid_side(blocks.count()))
+    places = [F.pmod(F.xxhash64(c), side) for c in ("block_a", "block_b")]
+    dealt = checkpointed(pairs.select(F.least(*places).alias("x"), F.greatest(*places).alias("y"),
+                                      F.col("block_a").alias("a"), F.col("block_b").alias("b")))
+    needed = (dealt.select("x", "y", F.explode(F.array("a", "b")).alias("block")).distinct()
+              .join(blocks.select("block", "ids", "weights", "vectors"), "block"))
+    return checkpointed(dealt.groupBy("x", "y").cogroup(needed.groupBy("x", "y")).applyInArrow(
         _join(axes, dtype, cosine), "id long, links long, near long"))
 
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
+                 vector_col: str = "embedding") -> DataFrame:
+    """Links of at least ``cosine`` between vectors, and the groups they form.
+
+    Returns one row per vector: its id, ``n_links`` (other vectors linked
+    directly), ``component_id`` (smallest id reachable by links, itself
+    included) and ``kept`` (it is that smallest id).  The cosine is taken in
+    double precision.  Vectors that are null, empty or all zeros, or that hold a
+    null, NaN or infinite component, have no links, nor has a row without an id
+    (its component is null, and it isn't kept).  Only vectors of one length are compared.
+    Rows with equal ids count as vectors of their own.
+    """
+    if not 0 < cosine <= 1:
+        raise ValueError("cosine must be above 0 and at most 1")
+    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    sound = given.where(
+        F.col("id").isNotNull() & (F.size("vector") > 0)
+        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        & F.exists("vector", lambda x: x != 0))
+    distinct = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    distinct = checkpointed(distinct.select("id", "weight", "vector"))
+    found = sound.sparkSession.createDataFrame([], "id long, links long, near long")
+    # Vectors of different lengths can't be compared; a table has one length as a rule.
+    for row in distinct.groupBy(F.size("vector").alias("n")).count().where("count > 1").collect():
+        found = found.union(_links(distinct.where(F.size("vector") == row["n"]), row["n"], cosine))
+
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (distinct.join(links, "id", "left").join(groups, "id", "left")

@@ -407,9 +407,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         more = _confirmed(apart, docs, shingle_words, percent, few=2 * n_apart <= BROADCAST_IDS)
         more = checkpointed(more)
         links, groups = links.union(more), _joined(groups, more)
-    if not crowded.isEmpty():
+    n_crowded = crowded.count()
+    if n_crowded:
+        # Sending few ids to the texts saves shuffling all of them.
+        wanted = F.broadcast(crowded) if n_crowded <= BROADCAST_IDS else crowded
         groups = _joined(groups, checkpointed(_crowd_links(
-            docs.join(crowded, "id", "left_semi"), links, groups, shingle_words, percent)))
+            docs.join(wanted, "id", "left_semi"), links, groups, shingle_words, percent)))
 
     same = classes.select("digest", F.col("first.id").alias("first"))
     groups = same.join(groups, F.col("first") == F.col("id"), "left").select(

@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, by a sorted range join.
 
 A rule names a host and the start of a path, and covers all subdomains.  Host
-names are turned round (``org,example,www``), so that a host's parents are
+names are turned round (``org.example.www``), so that a host's parents are
 prefixes of it, and each URL looks for rules at its own host and each parent.
 At one host, the paths under a rule form an interval of the sorted paths, and
 intervals of two rules are nested or apart.
@@ -40,14 +40,14 @@ def _behind_scheme(url: Column) -> Column:
 
 
 def _turned(host: Column) -> Column:
-    return F.array_join(F.reverse(F.split(host, "[.]")), ",")
+    return F.array_join(F.reverse(F.split(host, "[.]")), ".")
 
 
 def _sites(host: Column) -> Column:
     """The turned host and its parents."""
     labels = F.reverse(F.split(host, "[.]"))
     return F.transform(F.sequence(F.lit(1), F.size(labels)),
-                       lambda n: F.array_join(F.slice(labels, F.lit(1), n), ","))
+                       lambda n: F.array_join(F.slice(labels, F.lit(1), n), "."))
 
 
 def _stacks(rules: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     rule's.  Verdicts are ``allow`` and ``block``; without a rule that fits,
     ``default`` holds and ``rule`` is null.  Null URLs and those without
     ``://`` have an empty host and path and fit no rule.  Returns one row per
-    page: id, ``host``, ``path``, ``rule`` and ``verdict``.
+    page: id, ``host``, ``path``, ``rule`` and ``verdict``; other columns are dropped.
     """
     given = pages.select(F.col(id_col).alias("_id"), url_host(F.col(url_col)).alias("host"),
                          url_path(F.col(url_col)).alias("path"))

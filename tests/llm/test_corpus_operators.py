@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopvigil.llm import jobs
 from shopvigil.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, read_ranks
-from shopvigil.llm.embedding_dedup import near_vectors
+from shopvigil.llm.embedding_dedup import grid_side, near_vectors
 from shopvigil.llm.language_id import identify_languages, path, train
 from shopvigil.llm.minhash_dedup import near_duplicates
 from shopvigil.llm.packing import pack, pack_documents
@@ -104,10 +104,18 @@ def test_near_vectors(spark):
         label = np.where(near, label, 400).min(1)
     want = {i: (near[i].sum() - 1, label[i], label[i] == i) for i in range(400)}
     want |= {1000 + i: (0, 1000 + i, True) for i in range(len(odd))} | {None: (0, None, False)}
+    # Vectors of other lengths are compared with each other.
+    short = {2000: [1.0, 2.0], 2001: [2.0, 4.0], 2002: [1.0, 2.0], 2003: [-1.0, 2.0], 2004: [1.0, 2.0, 3.0]}
+    rows += list(short.items())
+    want |= {i: (2, 2000, i == 2000) for i in (2000, 2001, 2002)} | {i: (0, i, True) for i in (2003, 2004)}
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == want and len(got) == len(rows)
 
 
+def test_blocks_are_copied_with_the_root_of_their_number():
+    assert 3 < grid_side(1000) / grid_side(100) < 3.4 and grid_side(0) == 1
+
+
 def test_near_documents(spark):
     rng = random.Random(3)
     base = [[f"w{rng.randint(0, 5000)}" for _ in range(rng.randint(20, 200))] for _ in range(30)]
@@ -241,7 +249,8 @@ def test_languages_change_where_a_third_is_second_best():
 
 def test_url_rules(spark):
     rules = [*jobs.URL_RULES, ("b.example.org", "/es/x/", "allow"), ("example.org", "/es/x/y", "block")]
-    hosts = ["org", "example.org", "b.example.org", "a.b.EXAMPLE.org", "badexample.org", "x.com", "com", "a..com", ""]
+    hosts = ["org", "example.org", "b.example.org", "a.b.EXAMPLE.org", "badexample.org", "x.com", "com", "a..com", "", "org,example",
+             "example,org.org"]
     paths = ["", "/", "/es", "/es/", "/es/x/y", "/es/x/?/q", "/en/12#/", "/fr/a", "/de/", "?/es/"]
     urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "example.org/es/", "://org/"]
     got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
