@@ -107,7 +107,7 @@ def with_next(events: DataFrame, keys: Sequence[str], ts: str = "ts", seq: str =
     per_key = Window.partitionBy(*keys).orderBy("_bucket")
     heads = (ev.groupBy(*keys, "_bucket").agg(F.min("_e").alias("_head"))
              .select(*keys, "_bucket", F.lead("_head").over(per_key).alias("_later")))
-    return (ev.withColumn("_next", F.lead("_e").over(local)).join(heads, [*keys, "_bucket"])
+    return (ev.withColumn("_next", F.lead("_e").over(local)).join(heads, [*keys, "_bucket"], "left")
             .select(*keys, F.col("_e").alias("event"), F.coalesce("_next", "_later").alias("next")))
 
 
@@ -154,7 +154,8 @@ def with_key_extremes(events: DataFrame, keys: Sequence[str], chosen: Column, ts
     ends = (ev.groupBy(*keys, "_bucket").agg(F.min(match).alias("_first"), F.max(match).alias("_last"))
             .select(*keys, "_bucket", F.min("_first").over(per_key).alias("first"),
                     F.max("_last").over(per_key).alias("last")))
-    return ev.join(ends, [*keys, "_bucket"]).select(*keys, F.col("_e").alias("event"), "first", "last")
+    # A left join, though each event has a match: an inner one would add filters to one side only.
+    return ev.join(ends, [*keys, "_bucket"], "left").select(*keys, F.col("_e").alias("event"), "first", "last")
 
 
 def failure_bursts(events: DataFrame, keys: Sequence[str], failure: Column,

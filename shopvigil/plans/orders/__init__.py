@@ -101,7 +101,10 @@ def orphan_payments(raw: DataFrame) -> DataFrame:
     ends = with_key_extremes(order_table(raw), ["order_id"], _type_is(CREATE), ts="ts", seq="recv_seq",
                              payload=["event_type"])
     event, first, last = F.col("event"), F.col("first"), F.col("last")
-    return ends.where((event["event_type"] == F.lit(PAY)) & (first.isNull() | (first > event))).select(
+    # One condition on both sides of the join: a filter on the events alone would be moved below
+    # their shuffle, which is then no longer shared.
+    orphan = F.when(first.isNull() | (first > event), event["event_type"] == F.lit(PAY))
+    return ends.where(orphan).select(
         "order_id", event["recv_seq"].alias("pay_seq"), event["ts"].alias("pay_ts"),
         F.coalesce(last > event, F.lit(False)).alias("has_later_create"))
 

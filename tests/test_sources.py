@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from shopvigil.functions.report import write_reports
+from shopvigil.outputs import write_result
 from shopvigil.plans import traffic
 from shopvigil.plans.ingest import parse_access
 from shopvigil.sources.text import read_log_lines
 from shopvigil.sources.topic import behavior_messages, kafka_to_raw
 from shopvigil.sources import BEHAVIOR_TOPIC_SCHEMA
+from shopvigil.streaming.sources import BROKERS, stream_raw
+from tests.conftest import data_dir
+from tests.jobs_index import job
 
 
 def test_text_logs_parse(spark, tmp_path):
@@ -70,3 +76,17 @@ def test_urls_are_ranked_straight_from_text_files(spark, tmp_path):
     ranked = traffic.hot_urls(read_log_lines(spark, str(tmp_path)), size="1 minute", slide="1 minute")
     rows = [(r["rank"], r["url"], r["hit_count"]) for r in ranked.orderBy("rank").collect()]
     assert rows == [(1, "/x", 2), (2, "/y", 1), (3, "/z", 1)]
+
+
+def test_continuous_jobs_read_the_topic_if_it_is_set(spark, tmp_path):
+    """The connector isn't on the class path here, so asking for it is an error."""
+    spark.conf.set(BROKERS, "nowhere:1")
+    try:
+        with pytest.raises(AnalysisException, match="(?i)kafka"):
+            stream_raw(spark, str(tmp_path), "behavior_topic")
+        with pytest.raises(AnalysisException, match="(?i)kafka"):
+            write_result("behavior_lines_publish", job("behavior_lines_publish"), spark, data_dir("sf0.001"),
+                         str(tmp_path / "unused"))
+        assert stream_raw(spark, str(tmp_path), "login_lines").isStreaming  # other feeds are files
+    finally:
+        spark.conf.unset(BROKERS)
