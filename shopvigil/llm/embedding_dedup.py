@@ -210,9 +210,10 @@ def _links(distinct: DataFrame, dimension: int, cosine: float) -> DataFrame:
     places = [F.pmod(F.xxhash64(c), side) for c in ("block_a", "block_b")]
     dealt = checkpointed(pairs.select(F.least(*places).alias("x"), F.greatest(*places).alias("y"),
                                       F.col("block_a").alias("a"), F.col("block_b").alias("b")))
-    needed = (dealt.select("x", "y", F.explode(F.array("a", "b")).alias("block")).distinct()
+    needed = (dealt.select(F.col("x").alias("i"), F.col("y").alias("j"), F.explode(F.array("a", "b")).alias("block"))
+              .distinct()
               .join(blocks.select("block", "ids", "weights", "vectors"), "block"))
-    return checkpointed(dealt.groupBy("x", "y").cogroup(needed.groupBy("x", "y")).applyInArrow(
+    return checkpointed(dealt.groupBy("x", "y").cogroup(needed.groupBy("i", "j")).applyInArrow(
         _join(axes, dtype, cosine), "id long, links long, near long"))
 
 

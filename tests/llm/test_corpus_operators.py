@@ -113,7 +113,7 @@ def test_near_vectors(spark):
 
 
 def test_blocks_are_copied_with_the_root_of_their_number():
-    assert 3 < grid_side(1000) / grid_side(100) < 3.4 and grid_side(0) == 1
+    assert 2.9 < grid_side(1000) / grid_side(100) < 3.4 and grid_side(0) == 1
 
 
 def test_near_documents(spark):

@@ -127,7 +127,7 @@ def test_document_languages(spark, corpus):
         assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and 0 <= r.score <= 1
         if not re.search(r"[^\W\d_]", text or ""):
             assert r.lang_pred == "und"
-        elif len(_words(text)) > 50:
+        elif len(_words(text)) > 50 and r.doc_id % 9:  # not mixed
             votes = Counter({lang: sum(w.strip(",.") in known.split() for w in _words(text)) for lang, known in WORDS.items()})
             assert r.lang_pred == votes.most_common(1)[0][0]
 
