@@ -64,12 +64,21 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages written to web archives and read back, with repeated payloads as revisits."""
     folder = scratch_path(spark, "warc")
     warc.write_warc(_table(spark, base_dir, "pages"), folder, date="2026-03-02T00:00:00Z")
-    captures = warc.assemble_captures(warc.read_warc(spark, folder, payloads=False))
-    return captures.select(
+    response = F.col("response")
+    stored = response["record_type"] == "response"
+    pages = checkpointed(warc.assemble_captures(warc.read_warc(spark, folder)).select(
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
-        "response.payload_bytes", "response.payload_digest", "response.record_type",
-        F.col("metadata.fields")["same-payload-as"].cast("long").alias("refers_to"),
-        F.col("response.target_uri").alias("url"))
+        F.when(stored, F.octet_length(response["payload"])).otherwise(response["payload_bytes"]).alias("payload_bytes"),
+        F.when(stored, F.sha1(response["payload"])).otherwise(response["payload_digest"]).alias("payload_digest"),
+        response["record_type"].alias("record_type"), response["target_uri"].alias("url"),
+        response["record_id"].alias("record"), response["refers_to"].alias("original")))
+    # A revisit names the record that holds its payload.
+    holders = pages.where("original is null").select(F.col("record").alias("original"),
+                                                    F.col("page_id").alias("refers_to"))
+    revisits = pages.where("original is not null").join(holders, "original", "left")
+    first = pages.where("original is null").withColumn("refers_to", F.lit(None).cast("long"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    return first.select(columns).unionByName(revisits.select(columns))
 
 
 def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

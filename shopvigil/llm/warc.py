@@ -105,10 +105,7 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
                 F.when(revisit, http).otherwise(F.concat(http, "payload"))),
         _record("metadata", {"WARC-Record-ID": _record_id(F.col("capture"), "metadata"), **with_ids, **about,
                              "Content-Type": "application/warc-fields"},
-                F.concat(F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")),
-                                    F.lit("")),
-                         F.coalesce(F.concat(F.lit("same-payload-as: "), F.col("original").cast("string"),
-                                             F.lit("\r\n")), F.lit("")))))
+                F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit(""))))
     (pages.withColumn("target", url).select(F.explode(records).alias("value"))
      .write.option("compression", "gzip").option("lineSep", "\n").text(path))
 

@@ -249,8 +249,8 @@ def test_languages_change_where_a_third_is_second_best():
 
 def test_url_rules(spark):
     rules = [*jobs.URL_RULES, ("b.example.org", "/es/x/", "allow"), ("example.org", "/es/x/y", "block")]
-    hosts = ["org", "example.org", "b.example.org", "a.b.EXAMPLE.org", "badexample.org", "x.com", "com", "a..com", "", "org,example",
-             "example,org.org"]
+    hosts = ["org", "example.org", "b.example.org", "a.b.EXAMPLE.org", "badexample.org", "x.com", "com", "a..com", "",
+             "org,example", "example,org.org"]
     paths = ["", "/", "/es", "/es/", "/es/x/y", "/es/x/?/q", "/en/12#/", "/fr/a", "/de/", "?/es/"]
     urls = [f"http://{h}{p}" for h in hosts for p in paths] + [None, "", "example.org/es/", "://org/"]
     got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),

@@ -48,8 +48,9 @@ def corpus(spark, tmp_path_factory) -> tuple[str, dict[int, tuple]]:
     spark.createDataFrame([(i, f"https://Example.org/es/{i}", h) for i, h in enumerate(html)],
                           "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
     vectors = [([float(x) for x in np.random.default_rng(i % 40).normal(size=32)], i % 3 or None) for i in range(90)]
-    spark.createDataFrame([(i, v, label) for i, (v, label) in enumerate([*vectors, (None, 1)])],
-                          "vec_id long, embedding array<float>, label int").write.parquet(f"{folder}/embeddings.parquet")
+    spark.createDataFrame(
+        [(i, v, label) for i, (v, label) in enumerate([*vectors, (None, 1)])],
+        "vec_id long, embedding array<float>, label int").write.parquet(f"{folder}/embeddings.parquet")
     return folder, docs
 
 
@@ -60,7 +61,8 @@ def _words(text: str | None) -> list[str]:
 def test_repeated_passages(spark, corpus):
     folder, docs = corpus
     first = defaultdict(lambda: 10**9)
-    runs = {i: [tuple(w[j:j + 13]) for j in range(len(w) - 12)] for i, w in ((i, _words(t)) for i, (t, _) in docs.items())}
+    texts = {i: _words(text) for i, (text, _) in docs.items()}
+    runs = {i: [tuple(w[j:j + 13]) for j in range(len(w) - 12)] for i, w in texts.items()}
     for i, found in runs.items():
         for run in found:
             first[run] = min(first[run], i)
@@ -128,7 +130,8 @@ def test_document_languages(spark, corpus):
         if not re.search(r"[^\W\d_]", text or ""):
             assert r.lang_pred == "und"
         elif len(_words(text)) > 50 and r.doc_id % 9:  # not mixed
-            votes = Counter({lang: sum(w.strip(",.") in known.split() for w in _words(text)) for lang, known in WORDS.items()})
+            votes = Counter({lang: sum(w.strip(",.") in known.split() for w in _words(text))
+                             for lang, known in WORDS.items()})
             assert r.lang_pred == votes.most_common(1)[0][0]
 
 

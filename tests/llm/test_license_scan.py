@@ -51,8 +51,8 @@ def test_fixed_phrases_equal_brute_force(spark):
     rng = random.Random(2)
     pieces = ["GNU", "general", "Public", "license", "Apache", "mit", "CC", "by", "é", "K", "0", "cc by", "MIT License",
               "gnu general public license", "apache license", "licence"]
-    texts = ["".join(rng.choice(pieces) + rng.choice([" ", "-", "\n", ". ", "_", ""]) for _ in range(rng.randint(0, 40)))
-             for _ in range(300)]
+    gaps = [" ", "-", "\n", ". ", "_", ""]
+    texts = ["".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(rng.randint(0, 40))) for _ in range(300)]
     texts += [None, "", " \n", "mit license " * 3000, texts[0]]
     got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
     rows = {r.doc_id: r for r in got.collect()}
