@@ -40,7 +40,9 @@ def with_session_start(events: DataFrame, keys: Sequence[str], gap: str | int =
     fresh = F.coalesce(F.col("_first") - F.lag("_last").over(earlier) >= gap_us, F.lit(True))
     begun = ends.withColumn("_begun", F.when(fresh, F.col("_first")))
     # What the first events of a bucket belong to: a session of their own, or the latest one before.
-    open_ = F.last(F.coalesce("_cut", "_begun"), ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    open_ = F.last(F.coalesce("_cut", "_begun"), ignorenulls=True).over(before)
     carried = begun.withColumn("_open", F.coalesce("_begun", open_)).select("_at", "_open")
     return within.join(carried, "_at").select(
-        *[F.col(f"_e.{c}") for c in events.columns], F.timestamp_micros(F.coalesce("_within", "_open")).alias("session_start"))
+        *[F.col(f"_e.{c}") for c in events.columns],
+        F.timestamp_micros(F.coalesce("_within", "_open")).alias("session_start"))

@@ -86,7 +86,8 @@ def recommend(interest: DataFrame, n: int = 10, factors: int = 10, rounds: int =
     model: ALSModel = ALS(userCol="user", itemCol="item", ratingCol="interest", implicitPrefs=True, rank=factors,
                           maxIter=rounds, regParam=0.1, alpha=5.0, seed=seed).fit(known)
     offers = model.recommendForAllUsers(n).select("user", F.posexplode("recommendations").alias("place", "offer"))
-    return (offers.select("user", (F.col("place") + 1).alias("rank"), "offer.item", F.col("offer.rating").alias("score"))
+    return (offers.select("user", (F.col("place") + 1).alias("rank"), "offer.item",
+                          F.col("offer.rating").alias("score"))
             .join(users, "user").join(items, "item").select("user_id", "rank", "item_id", "score"))
 
 
@@ -134,7 +135,8 @@ def item_recommendations(raw: DataFrame, n: int = 10, horizon: str = "1 day") ->
                    .select("user_id", "item_id", F.col("score").cast("double").alias("liked")))
     now, score = _candidates(records, liked, n), F.col("liked")
     if learn:
-        known = _candidates(before, liked, n).join(bought.withColumn("label", F.lit(1.0)), ["user_id", "item_id"], "left")
+        known = _candidates(before, liked, n).join(
+            bought.withColumn("label", F.lit(1.0)), ["user_id", "item_id"], "left")
         points = VectorAssembler(inputCols=FEATURES, outputCol="point")
         model = LogisticRegression(featuresCol="point", regParam=1e-4, maxIter=30).fit(
             checkpointed(points.transform(known.fillna(0.0, ["label"])).select("point", "label")))

@@ -173,8 +173,8 @@ def page_flow(raw: DataFrame, gap: str = "30 minutes") -> DataFrame:
         "ip", "ts", F.struct("log_file", "line_no").alias("place"), page.alias("page"))
     steps = with_next(requests, ["ip"], seq="place", payload=["page"])
     soon = F.unix_micros("next.ts") - F.unix_micros("event.ts") < to_micros(gap)
-    moves = steps.groupBy(F.col("event.page").alias("from_page"), F.when(soon, F.col("next.page")).alias("to_page")).agg(
-        F.count("*").alias("moves"))
+    ends = F.col("event.page").alias("from_page"), F.when(soon, F.col("next.page")).alias("to_page")
+    moves = steps.groupBy(*ends).agg(F.count("*").alias("moves"))
     hits = F.sum("moves").over(Window.partitionBy("from_page"))
     return (moves.withColumn("from_hits", hits).where(F.col("to_page").isNotNull())
             .withColumn("share", F.col("moves") / F.col("from_hits")))

@@ -46,7 +46,7 @@ def behavior_messages(raw: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, servers: str, topic: str) -> None:
-    """Send the messages of ``behavior_messages`` to a topic: write ``key, value`` rows to ``topic``; order across partitions is not kept."""
+    """Send ``key, value`` rows to ``topic``; order across partitions is not kept."""
     (messages.write.format("kafka")
      .option("kafka.bootstrap.servers", servers)
      .option("topic", topic)
