@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Mean number of documents in a group.
 GROUP_DOCUMENTS = 1000
-#: Words whose ids a task remembers.
-REMEMBERED = 1_500_000
+#: Words whose ids a worker remembers, about.  It keeps them between tasks, so they must stay small (150 bytes each).
+REMEMBERED = 250_000
 #: Stands between words that are encoded together; words that hold it are encoded alone.
 _MARK = "0"
 

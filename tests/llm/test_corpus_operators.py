@@ -17,7 +17,7 @@ from shopvigil.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, re
 from shopvigil.llm.embedding_dedup import grid_side, near_vectors
 from shopvigil.llm.language_id import identify_languages, path, train
 from shopvigil.llm.minhash_dedup import near_duplicates
-from shopvigil.llm.packing import pack, pack_documents
+from shopvigil.llm.packing import _Encoder, pack, pack_documents
 from shopvigil.llm.quality_rules import judge_quality
 from shopvigil.llm.substring_dedup import drop_repeated_passages
 from shopvigil.llm.token_counts import count_tokens
@@ -205,6 +205,16 @@ ODD_TEXTS = [None, "", " ", "it's  a\n\n test ", "<s> </s> <|endoftext|>", "▁
              "😀" * 50, "word " * 9000, "x" * 30000, "a\tb\r\nc d", "1234 5,678.90 $$$"]
 
 
+def test_encoder_forgets_words():
+    """Workers live on between tasks, so they must not keep every word of a large corpus."""
+    encoder = _Encoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    for start in range(0, 400_000, 20_000):  # words made up for the test
+        texts = [" ".join(f"w{i}" for i in range(start, start + 20_000)), f"w0 w{start}"]
+        first, again = encoder(texts), encoder(texts)
+        assert first == again
+    assert len(encoder._known) <= 300_000
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_counts(spark, name):
     path = jobs.tokenizer_file(name)
