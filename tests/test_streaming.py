@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopvigil.plans.reference_sql import reference_sql
+from shopvigil.sources.tables import SCHEMAS
 from shopvigil.streaming.detectors import (
     login_bursts_detector, login_pairs_detector, order_status_detector,
 )
@@ -25,7 +26,7 @@ from shopvigil.streaming.ingest import (
     PARSERS, ingest_until_caught_up, start_ingest, typed_schema,
 )
 from shopvigil.streaming.batches import read_batches
-from shopvigil.streaming.progress import NUMBERED, sources_of
+from shopvigil.streaming.progress import NUMBERED, Sources, sources_of
 from shopvigil.streaming.rankings import hot_items_ranking, hot_urls_ranking
 from shopvigil.streaming.sources import stream_raw
 from tests.conftest import data_dir, duck
@@ -164,6 +165,18 @@ def test_ranking_survives_restart_and_replay(spark, tmp_path, name, table, order
     assert_same_rows(ranking.results(spark, root), want)
 
 
+def test_open_windows_are_kept_as_one_row(spark, tmp_path):
+    """A record counts in many windows, but state and shuffles hold it once."""
+    known = spark.createDataFrame([("a", 1, None)], "log_file string, first long, last long")
+    ranking, root = hot_urls_ranking(Sources(("log_file",), "line_no", lambda _: known)), str(tmp_path)
+    # Log lines made up for the test.
+    lines = [("a", n, f"192.0.2.1 - - 17/05/2015:10:05:0{n} +0000 GET /a") for n in (1, 2)]
+    ranking.run_batch(spark.createDataFrame(lines, SCHEMAS["access_lines"]), 0, root)
+    assert 0 < _state_rows(spark, ranking, root, "counts") <= 2
+    ranking.finish(spark, root)
+    assert [r["hit_count"] for r in ranking.results(spark, root).collect()] == [2] * 12
+
+
 @pytest.mark.parametrize("by", ["source", "time", "mixed"])
 @pytest.mark.parametrize("name,table,order,ranking_of", RANKINGS)
 def test_ranking_is_the_same_for_any_order_of_files(spark, tmp_path, name, table, order, ranking_of, by):
