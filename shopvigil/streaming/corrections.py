@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopvigil.plans.items import jobs as items_jobs
 from shopvigil.plans.logins import jobs as logins_jobs
@@ -28,6 +29,16 @@ FULL: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _write_differences(published: DataFrame, full: DataFrame, wrong: str, missed: str) -> None:
+    """Write the rows that only one side has, as often as it has more of them; both are compared once."""
+    more = (published.withColumn("_more", F.lit(1)).unionByName(full.withColumn("_more", F.lit(-1)))
+            .groupBy(*full.columns).agg(F.sum("_more").alias("_more")).where("_more <> 0").persist())
+    for path, times in ((wrong, F.col("_more")), (missed, -F.col("_more"))):
+        (more.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), times)))
+         .select(*full.columns).write.parquet(path))
+    more.unpersist()
+
+
 def write_corrections(spark: SparkSession, feeds: str, monitors: str, out: str) -> DataFrame:
     """Hold the results below ``monitors`` against the stored feeds; sizes of both and of their differences.
 
@@ -39,8 +50,7 @@ def write_corrections(spark: SparkSession, feeds: str, monitors: str, out: str)
         full.write.parquet(f"{out}/full/{name}")
         full = spark.read.parquet(f"{out}/full/{name}")
         published = live[f"{name}_stream"].select(full.columns)
-        published.exceptAll(full).write.parquet(f"{out}/wrong/{name}")
-        full.exceptAll(published).write.parquet(f"{out}/missed/{name}")
+        _write_differences(published, full, f"{out}/wrong/{name}", f"{out}/missed/{name}")
         sizes.append((name, published.count(), full.count(),
                       *(spark.read.parquet(f"{out}/{kind}/{name}").count() for kind in ("wrong", "missed"))))
     return spark.createDataFrame(

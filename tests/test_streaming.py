@@ -26,6 +26,7 @@ from shopvigil.streaming.ingest import (
     PARSERS, ingest_until_caught_up, start_ingest, typed_schema,
 )
 from shopvigil.streaming.batches import read_batches
+from shopvigil.streaming.corrections import _write_differences
 from shopvigil.streaming.progress import NUMBERED, Sources, sources_of
 from shopvigil.streaming.rankings import hot_items_ranking, hot_urls_ranking
 from shopvigil.streaming.sources import stream_raw
@@ -299,3 +300,12 @@ def test_broken_state_is_an_error(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_batches(spark, str(tmp_path), typed_schema(spark, "login_lines")).count()
+
+
+def test_differences_keep_copies_and_nulls(spark, tmp_path):
+    published = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "id long, name string")
+    full = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (2, "a"), (3, None)], "id long, name string")
+    wrong, missed = f"{tmp_path}/wrong", f"{tmp_path}/missed"
+    _write_differences(published, full, wrong, missed)
+    assert sorted(map(tuple, spark.read.parquet(wrong).collect())) == [(1, None), (3, "b")]
+    assert sorted(map(tuple, spark.read.parquet(missed).collect())) == [(2, "a"), (2, "a"), (3, None)]
