@@ -12,20 +12,26 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Mean number of documents in a group.
 GROUP_DOCUMENTS = 1000
-#: Words whose ids a worker remembers, about.  It keeps them between tasks, so they must stay small (150 bytes each).
+#: Words whose ids a worker remembers, about.  It keeps them between tasks, so they must stay small (200 bytes each).
 REMEMBERED = 250_000
 #: Stands between words that are encoded together; words that hold it are encoded alone.
 _MARK = "0"
+#: Letters and the punctuation after them.  "İ" is left out as its lower case is a letter and a mark.
+_PARTS = r"^(?P<letters>[^\PLİ]+)(?P<end>[[:punct:]]*)$"
+#: Bytes of text that are encoded at a time, about.
+BATCH_BYTES = 2_000_000
 
 
 class RoomTree:
@@ -107,7 +113,11 @@ def _powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
 
 
 class _Encoder:
-    """Token ids of texts; known words are looked up if the tokenizer treats each alone."""
+    """Token ids of texts; known words are looked up if the tokenizer treats each alone.
+
+    If it also ignores case and cuts punctuation off, "Word," is looked up as
+    "word" and ",", which leaves far fewer words to encode.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -118,35 +128,71 @@ class _Encoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
         a, b, both, mark = self._ids(["a", "b", f"a \n\t b {_MARK} a", _MARK])
         self._by_word = len(mark) == 1 and both == a + b + mark + a
+        self._by_part = self._by_word and self._cuts_punctuation()
         self._mark = mark[0]
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _cuts_punctuation(self) -> bool:
+        """Whether case is ignored, and letters never share a token with punctuation after them."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
+            return False
+        for mark in punctuation:
+            cut = [piece for piece, _ in splitter.pre_tokenize_str(f"aéж漢{mark}")]
+            if len(cut) != 2 or cut[1] != mark:
+                return False
+        # Added tokens are found before anything is cut, so none may lie in letters and punctuation.
+        stems = [x.content.rstrip(punctuation) for x in self._tokenizer.get_added_tokens_decoder().values()]
+        return all(stem and not stem.isalpha() for stem in stems)
+
+    def _learn(self, words: list[str]) -> None:
         """Encode new words, a thousand at a time with a mark between them."""
-        alone = [word for word in words if _MARK.encode() in word]
-        joined = [word for word in words if _MARK.encode() not in word]
+        alone = [word for word in words if _MARK in word]
+        joined = [word for word in words if _MARK not in word]
         for at in range(0, len(joined), 1000):
             some = joined[at:at + 1000]
-            ids = np.array(self._ids([f" {_MARK} ".join(map(bytes.decode, some))])[0], self.dtype)
+            ids = np.array(self._ids([f" {_MARK} ".join(some)])[0], self.dtype)
             ends = [-1, *np.flatnonzero(ids == self._mark).tolist(), len(ids)]
             raw, size = ids.tobytes(), self.dtype.itemsize
             self._known.update(zip(some, [raw[(a + 1) * size:b * size] for a, b in pairwise(ends)],
                                    strict=True))
-        found = self._ids([word.decode() for word in alone])
-        self._known.update(zip(alone, [np.array(x, self.dtype).tobytes() for x in found], strict=True))
+        self._known.update(zip(alone, [np.array(x, self.dtype).tobytes() for x in self._ids(alone)], strict=True))
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: list[str]) -> pa.Array:
         if not self._by_word:
-            return [np.array(x, self.dtype).tobytes() for x in self._ids(texts)]
-        split = [text.encode().split() for text in texts]
-        self._learn(list(set().union(*split).difference(self._known)))
-        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        return found
+            return pa.array([np.array(self._ids([x])[0], self.dtype).tobytes() for x in texts], pa.binary())
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, put together from their parts if that gives the same."""
+        if not self._by_part:
+            return self._look_up(words)
+        parts = pc.extract_regex(words, _PARTS)
+        letters = pc.coalesce(pc.ascii_lower(pc.struct_field(parts, "letters")), words)
+        ends = pc.coalesce(pc.struct_field(parts, "end"), "")
+        found = [part.dictionary_encode() for part in (letters, ends)]
+        return pc.binary_join_element_wise(
+            *(self._look_up(part.dictionary).take(part.indices) for part in found), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words; new ones are encoded and remembered."""
+        wanted = words.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in wanted if word not in self._known]
+        self._again.update(wanted)
+        self._again.difference_update(new)
+        self._learn(new)
+        ids = pa.array([self._known[word] for word in wanted], pa.binary())
+        if len(self._known) > REMEMBERED:  # words that came up again are likely to do so once more
+            self._known = {word: self._known[word] for word in self._again}
+            self._again = set()
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -176,11 +222,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     def encode(batches):
         encoder = _encoder(name)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 ids = encoder([text or "" for text in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays([part["id"], part["group"], pa.array(ids, pa.binary())],
-                                                 ["id", "group", "ids"])
+                yield pa.RecordBatch.from_arrays([part["id"], part["group"], ids], ["id", "group", "ids"])
 
     def arrange(key, table):
         dtype = _encoder(name).dtype

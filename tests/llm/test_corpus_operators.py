@@ -11,8 +11,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from shopvigil.llm import jobs
+from shopvigil.llm import jobs, packing
 from shopvigil.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, read_ranks
 from shopvigil.llm.embedding_dedup import grid_side, near_vectors
 from shopvigil.llm.language_id import identify_languages, path, train
@@ -190,7 +191,6 @@ def test_packing(spark):
     pieces = sorted(piece for sequence in packed for piece in sequence)
     assert [(row, at) for row, size in enumerate(sizes) for at in range(size)] == [
         (row, at) for row, start, size in pieces for at in range(start, start + size)]
-    from tokenizers import Tokenizer
     path = jobs.tokenizer_file("word_bpe_49k.json")
     rows = [(r[0], r[1]) for r in _docs(9) if r[0] not in (None, 5)] + [(99, "0 10 <|endoftext|> Á ΑΣ 0")]
     got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, 2, 64).collect()
@@ -215,6 +215,29 @@ def test_encoder_forgets_words():
     assert len(encoder._known) <= 300_000
 
 
+def test_encoder_learns_each_word_once(monkeypatch):
+    """Case and punctuation make no new words, and common words outlast rare ones."""
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    encoder, learned = _Encoder(jobs.tokenizer_file("word_bpe_49k.json")), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.extend(words) or learn(words))
+    for start in range(0, 200, 10):  # rare words made up for the test
+        rare = " ".join("".join(chr(97 + int(digit)) for digit in str(i)) + "zq" for i in range(start, start + 10))
+        encoder([f"Stone, stone. STONE! (stone) {rare}", "été; été"])
+    assert [learned.count(word) for word in ("stone", "été", "Stone,", "été;")] == [1, 1, 0, 0]
+
+
+def test_encoder_equals_library():
+    """Texts made up for the test, of marks that join letters, letters with odd lower case and special tokens."""
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
+    rng = random.Random(3)
+    some = [*"aAsStTéÉßİıſKжЖΣσ漢か01'’.,!?<|>_-\u0338\u0301\u030c\x85\x1c\x0b\n\t    ",
+            "<|endoftext|>", "<|ENDOFTEXT|>", "'s"]
+    texts = ["".join(rng.choices(some, k=rng.randint(0, 30))) for _ in range(5000)]
+    got = _Encoder(jobs.tokenizer_file("word_bpe_49k.json"))(texts).to_pylist()
+    assert got == [np.array(x.ids, "<u2").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_counts(spark, name):
     path = jobs.tokenizer_file(name)
