@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 #: Payloads of fewer bytes are stored again rather than referred to.
 MIN_REVISIT_BYTES = 1000
 
+#: Bits that mark the values occurring more than once, in at most half a million rows of 64.
+_MARKS = 1 << 25
+
 _VERSION = "WARC/1.1\r\n"
 #: Parts an archive into records; the rest of the line is the minor version.
 _START = "WARC/1."
@@ -49,6 +52,22 @@ def _record(kind: Column | str, fields: dict[str, Column | str], block: Column)
                     F.lit("\r\n"), block, F.lit("\r\n\r"))
 
 
+def _with_repeated(rows: DataFrame, value: Column) -> DataFrame:
+    """``rows`` with a column ``repeated``: true if another row has the same ``value``.
+
+    Values are looked up by hash in a small table of bits, so that rows stay
+    where they are.  A few rows whose value is their own are marked too.
+    """
+    marks = (rows.select(F.xxhash64(value).alias("hash")).groupBy("hash").count().where("count > 1")
+             .select(F.pmod("hash", F.lit(_MARKS)).alias("mark"))
+             .groupBy(F.expr("mark div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(mark % 64)))").alias("bits")))
+    return (rows.withColumn("mark", F.pmod(F.xxhash64(value), F.lit(_MARKS)))
+            .withColumn("word", F.expr("mark div 64")).join(F.broadcast(marks), "word", "left")
+            .withColumn("repeated", F.expr("coalesce(getbit(bits, int(mark % 64)) = 1, false)"))
+            .drop("mark", "word", "bits"))
+
+
 def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id", url_col: str = "url",
                html_col: str = "html") -> None:
     """Write a capture of each page to new archives in the folder ``path``.
@@ -63,21 +82,24 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                          payload.alias("payload"))
-    digest = F.sha1(F.col("payload").cast("binary"))
-    large = (pages.where(F.col("id").isNotNull() & (F.octet_length("payload") >= MIN_REVISIT_BYTES))
-             .select("id", digest.alias("digest")))
-    original = (large.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    revisits = (large.join(original, "digest").where("id <> original")
-                .select(F.col("id").cast("string").alias("key"), "digest", "original").distinct())
-
     # Rows without an id are told apart, and dealt out, by what they hold.
-    pages = pages.withColumn("digest", digest).withColumn(
+    pages = pages.withColumn("digest", F.sha1(F.col("payload").cast("binary"))).withColumn(
         "key", F.coalesce(F.col("id").cast("string"), F.concat_ws("/", F.lit("none"), "url", "digest")))
+    large = F.col("id").isNotNull() & (F.octet_length("payload") >= MIN_REVISIT_BYTES)
+    # Only pages that may repeat another are shuffled; the rest is written from where it is read.
+    pages = _with_repeated(pages, F.when(large, F.col("digest")).otherwise(F.concat_ws("/", "key", "digest")))
+    alone, repeated = pages.where("not repeated"), pages.where("repeated")
+
+    payloads = repeated.where(large).select("id", "digest")
+    original = (payloads.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    revisits = (payloads.join(original, "digest").where("id <> original")
+                .select(F.col("id").cast("string").alias("key"), "digest", "original").distinct())
     # Numbering and join share their keys, so that whole pages are shuffled once.
     number = F.row_number().over(Window.partitionBy("key", "digest").orderBy("url"))
-    pages = (pages.withColumn("capture", F.concat_ws("#", "key", "digest", number.cast("string")))
-             .join(revisits, ["key", "digest"], "left"))
+    pages = (repeated.withColumn("number", number).join(revisits, ["key", "digest"], "left")
+             .unionByName(alone.withColumns({"number": F.lit(1), "original": F.lit(None).cast("long")}))
+             .withColumn("capture", F.concat_ws("#", "key", "digest", F.col("number").cast("string"))))
 
     url = F.col("url")
     for code in (*range(33), 127):

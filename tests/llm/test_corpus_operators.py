@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -90,6 +91,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert {c.response.refers_to for c in captures if c.response.record_type == "revisit"} <= original
 
 
+def test_pages_of_their_own_are_archived_where_they_are_read(spark, tmp_path):
+    pages = spark.range(0, 40, 1, 4).selectExpr(
+        "id page_id", "concat('http://a.org/', id) url",
+        "if(id in (3, 33), repeat('same', 300), repeat(concat('page ', id), 300)) html")
+    write_warc(pages, str(tmp_path / "archive"), "2026-03-02T00:00:00Z")
+    archives = [{int(i) for i in re.findall(rb"page-id: (\d+)", gzip.decompress(file.read_bytes()))}
+                for file in (tmp_path / "archive").glob("*.gz")]
+    assert sorted(i for ids in archives for i in ids) == list(range(40))
+    for first in range(0, 40, 10):
+        assert set(range(first, first + 10)) - {3, 33} in archives
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
